@@ -183,3 +183,71 @@ UNION ALL SELECT 'fk_part', count(*) FROM sh
 UNION ALL SELECT 'fk_project', count(*) FROM sh
   WHERE project_id IS NOT NULL AND project_id NOT IN (SELECT project_id FROM projects)
 """
+
+
+# --- conform_supply_tables ---------------------------------------------------
+
+SUPPLY_TABLES = ("suppliers", "parts", "projects", "shipments")
+
+
+def conformed(df: DataFrame, table: str) -> DataFrame:
+    """Ids, and every text value of shipments, stripped of trailing blanks."""
+    text = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+    strip = [c for c in text if c.endswith("_id") or table == "shipments"]
+    return df.withColumns({c: F.rtrim(c) for c in strip})
+
+
+def column_profile(df: DataFrame, table: str, widths: dict[str, int]) -> DataFrame:
+    """Per column: rows, nulls and text values wider than declared, from one
+    aggregate over the table, unpivoted to one row per column."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for c in df.columns:
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n_{c}"))
+        over = F.count_if(F.length(c) > widths[c]) if c in widths else F.lit(0).cast("bigint")
+        aggs.append(over.alias(f"_w_{c}"))
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_n_{c}").alias("null_count"),
+                 F.col(f"_w_{c}").alias("over_width")) for c in df.columns]))
+    return (df.agg(*aggs)
+            .select(F.lit(table).alias("table_name"), "_rows", cells.alias("_c"))
+            .select("table_name", "_c.column_name", F.col("_rows").alias("row_count"),
+                    "_c.null_count", "_c.over_width"))
+
+
+def conform_supply_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Read the four tables strictly, write them conformed, and profile them.
+
+    A missing column or a stored type other than the declared one fails
+    before anything is written. Over-wide text is reported, never cut.
+    """
+    from supplyline.session import Workspace
+    from supplyline.sources.tables import DECLARED_WIDTHS, read_table_strict
+
+    frames = {name: conformed(read_table_strict(spark, root, name), name) for name in SUPPLY_TABLES}
+    target = target or Workspace(spark, "conform_supply_tables").root
+    profiles = []
+    for name, df in frames.items():
+        df.write.mode("errorifexists").parquet(f"{target}/{name}.parquet")
+        written = spark.read.parquet(f"{target}/{name}.parquet")
+        profiles.append(column_profile(written, name, DECLARED_WIDTHS[name]))
+    return _union(profiles)
+
+
+def _conform_profile_sql() -> str:
+    widths = {"suppliers": {"supplier_id": 6, "name": 20, "rating": None, "city": 20},
+              "parts": {"part_id": 6, "name": 20, "color": 20, "weight": None, "city": 20},
+              "projects": {"project_id": 6, "city": 20},
+              "shipments": {"supplier_id": 6, "part_id": 6, "project_id": 6, "qty": None}}
+    parts = []
+    for table, cols in widths.items():
+        for col, width in cols.items():
+            value = f"rtrim({col}, ' ')" if col.endswith("_id") or table == "shipments" else col
+            over = "0" if width is None else f"count(*) FILTER (WHERE length({value}) > {width})"
+            parts.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS row_count, "
+                         f"count(*) FILTER (WHERE {col} IS NULL) AS null_count, "
+                         f"CAST({over} AS BIGINT) AS over_width FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+# Reference SQL: one profile row per column of the four tables.
+CONFORM_SUPPLY_TABLES_SQL = _conform_profile_sql()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from supplyline.functions.columns import div_trunc, load, norm_city
 from supplyline.operators.relational import find_duplicates, page, top_k, top_k_per_group
 from supplyline.plans.common import SHIPMENTS_STRIPPED, tables
-from supplyline.plans.workloads import (LIGHTEST_FIRST, part_peaks, project_sizes,
+from supplyline.plans.workloads import (lightest_first, part_peaks, project_sizes,
                                         shipment_loads_of, supplier_activity)
 
 
@@ -425,7 +425,7 @@ def lightest_part_per_city(spark: SparkSession, root: str) -> DataFrame:
                   .select("city", "part_id").distinct()
                   .join(t.parts.select("part_id", "weight"), "part_id"))
     counts = city_parts.groupBy("city").agg(_n().alias("candidates"))
-    chosen = top_k_per_group(city_parts, ["city"], LIGHTEST_FIRST, 1)
+    chosen = top_k_per_group(city_parts, ["city"], lightest_first(), 1)
     rows = t.shipments.groupBy("part_id").agg(_n().alias("shipments_of_part"))
     return (chosen.join(counts, "city").join(rows, "part_id", "left")
             .select("city", "part_id", "weight", "candidates", _zero("shipments_of_part")))

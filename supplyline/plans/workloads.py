@@ -295,7 +295,9 @@ def lightest_part_candidates(parts: DataFrame, shipments: DataFrame, projects: D
     return parts.join(used, "part_id", "left_semi")
 
 
-LIGHTEST_FIRST = [F.asc_nulls_last("weight"), F.asc("part_id")]
+def lightest_first() -> list:
+    """Lightest first, unknown weights last, ties to the lowest part id."""
+    return [F.asc_nulls_last("weight"), F.asc("part_id")]
 
 
 def run_delete_lightest_part(spark: SparkSession, root: str, city: str | None,
@@ -305,7 +307,7 @@ def run_delete_lightest_part(spark: SparkSession, root: str, city: str | None,
     if not form_value_ok(arg):
         return TableChange({}, report("delete_lightest_part", rejected=True))
     victim = ws.write(lightest_part_candidates(t.parts, t.shipments, t.projects, arg)
-                      .orderBy(*LIGHTEST_FIRST).limit(1).select("part_id", "weight"), "victim")
+                      .orderBy(*lightest_first()).limit(1).select("part_id", "weight"), "victim")
     one = F.broadcast(victim.select(F.col("part_id").alias("_victim")))
     kept, obs = observed(t.shipments.join(one, F.col("part_id") == F.col("_victim"), "left"),
                          "removed", F.count("_victim").alias("shipments_removed"))
