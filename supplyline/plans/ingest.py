@@ -9,6 +9,8 @@ of orphan ids, which adaptive execution broadcasts when it measures small.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,3 +156,28 @@ SELECT request_id, supplier_id,
        OR count(*) OVER (PARTITION BY supplier_id) > 1 AS collides
 FROM k
 """
+
+
+# --- suppliers_as_of ---------------------------------------------------------
+
+AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def suppliers_as_of(spark: SparkSession, root: str, instant: dt.datetime = AS_OF) -> DataFrame:
+    """The suppliers table with only the changes made up to ``instant`` (by
+    ``changed_at``, UTC) merged in: the table as the source had it then,
+    however late the changes were loaded."""
+    t = tables(spark, root)
+    upto = t.supplier_changes.where(F.col("changed_at") <= F.lit(instant))
+    return merged_suppliers(t.suppliers, latest_changes(upto))
+
+
+SUPPLIERS_AS_OF_SQL = """
+WITH c AS (SELECT DISTINCT * FROM supplier_changes
+           WHERE lower(op) IN ('insert', 'update', 'delete')
+             AND changed_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+e AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY supplier_id
+                                                 ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT * FROM suppliers WHERE supplier_id NOT IN (SELECT supplier_id FROM e)
+UNION ALL SELECT supplier_id, name, rating, city FROM e WHERE lower(op) <> 'delete'
+"""
