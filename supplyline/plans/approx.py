@@ -45,7 +45,7 @@ def approx_distinct_pairs(spark: SparkSession, root: str, rsd: float = 0.005) ->
     """Estimated distinct suppliers, parts, projects and supplier-part pairs."""
     sh = tables(spark, root).shipments
     pair = F.when(F.col("supplier_id").isNotNull() & F.col("part_id").isNotNull(),
-                  F.struct("supplier_id", "part_id"))
+                  F.xxhash64("supplier_id", "part_id"))
     return sh.agg(F.approx_count_distinct("supplier_id", rsd).alias("suppliers"),
                   F.approx_count_distinct("part_id", rsd).alias("parts"),
                   F.approx_count_distinct("project_id", rsd).alias("projects"),
