@@ -1,0 +1,70 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A fact table joined row by row to a dimension sends every row of a key to
+one task. Adaptive execution splits such a partition for some join types,
+but not when the skewed side is the one whose unmatched rows must be kept
+elsewhere. :func:`salted_join` handles every case the same way: it finds
+the keys holding at least ``share`` of the fact rows (a key-only aggregate;
+there can be at most ``1 / share`` of them), spreads each hot key's fact
+rows over ``spread`` salts, and copies the matching dimension row once per
+salt. The copies number at most ``spread / share`` rows, a bound that does
+not grow with the data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Non-null keys of ``df`` holding at least ``share`` of its rows."""
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= total * F.lit(share)).select(key))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (file sizes scaled by the columns read)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's broadcast size threshold in bytes (-1 when disabled)."""
+    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
+    value = value.strip().lower().rstrip("b") or "0"
+    if value[-1] in units:
+        return int(float(value[:-1]) * units[value[-1]])
+    return int(value)
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                share: float = 1e-4, spread: int = 32, hot: DataFrame | None = None) -> DataFrame:
+    """``fact`` joined to ``dim`` on ``key`` (``inner`` or ``left``, keeping
+    fact rows), with hot keys spread over ``spread`` partitions.
+
+    When the dimension is estimated below the broadcast threshold, it is
+    simply joined (Spark broadcasts it, and skew does not matter). Otherwise
+    the hot-key list is broadcast: it has at most ``1 / share`` entries.
+    ``hot`` may give that list, found once on a table that ``fact`` is a
+    subset of (when several joins are chained on one fact table).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join keeps fact rows: use inner or left")
+    limit = broadcast_limit(dim)
+    if 0 <= estimated_bytes(dim) <= limit:
+        return fact.join(dim, key, how)
+    hot = F.broadcast((hot if hot is not None else hot_keys(fact, key, share))
+                      .select(key).withColumn("_hot", F.lit(True)))
+    salted_fact = (fact.join(hot, key, "left")
+                   .withColumn("_salt", F.when(F.col("_hot"), F.pmod(
+                       F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(spread)))
+                       .otherwise(F.lit(0)))
+                   .drop("_hot"))
+    salted_dim = (dim.join(hot, key, "left")
+                  .withColumn("_salt", F.explode(F.when(
+                      F.col("_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(spread - 1).cast("bigint")))
+                      .otherwise(F.array(F.lit(0).cast("bigint")))))
+                  .drop("_hot"))
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")

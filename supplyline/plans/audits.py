@@ -110,10 +110,20 @@ def orphan_ids(t: SupplyTables, column: str, table: str, key: str) -> DataFrame:
 
 def audit_foreign_keys_shipments(spark: SparkSession, root: str) -> DataFrame:
     """Shipment rows whose supplier, part or project points at no row; one
-    row per broken reference."""
+    row per broken reference.
+
+    The orphan ids are written to the workspace first, so the shipment rows
+    are matched against a table of known (usually tiny) size: a broadcast
+    join without a shuffle of the fact table, or a sort-merge join when the
+    orphans turn out many.
+    """
+    from supplyline.session import Workspace
+
     t = tables(spark, root)
+    ws = Workspace(spark, "audit_foreign_keys_shipments")
     return _union([
-        t.shipments.join(orphan_ids(t, col, table, key).select(col), col, "left_semi")
+        t.shipments.join(ws.write(orphan_ids(t, col, table, key).select(col), f"orphan_{fk}"),
+                         col, "left_semi")
         .select(F.lit(fk).alias("fk_name"), *SHIPMENT_KEY, "qty")
         for fk, col, table, key in FOREIGN_KEYS])
 

@@ -24,16 +24,23 @@ REASONS = ("null_id", "orphan_supplier", "orphan_part", "orphan_project")
 SHIPMENT_COLUMNS = ["supplier_id", "part_id", "project_id", "qty"]
 
 
-def labelled_shipments(shipments: DataFrame, suppliers: DataFrame, parts: DataFrame,
-                       projects: DataFrame) -> DataFrame:
+ID_CHECKS = (("supplier_id", "suppliers", "_os"), ("part_id", "parts", "_op"),
+             ("project_id", "projects", "_oj"))
+
+
+def orphan_keys(shipments: DataFrame, dim: DataFrame, col: str) -> DataFrame:
+    """Distinct non-null ids of ``col`` that ``dim`` lacks."""
+    return (shipments.where(F.col(col).isNotNull()).select(col).distinct()
+            .join(dim.select(col), col, "left_anti"))
+
+
+def labelled_shipments(shipments: DataFrame, orphans: dict[str, DataFrame]) -> DataFrame:
     """Shipment rows (ids stripped) with ``reason``: the first failed check
-    or null when the row is valid."""
+    or null when the row is valid. ``orphans`` maps each id column to its
+    unknown ids."""
     flagged = shipments
-    for col, dim, flag in (("supplier_id", suppliers, "_os"), ("part_id", parts, "_op"),
-                           ("project_id", projects, "_oj")):
-        orphan = (shipments.where(F.col(col).isNotNull()).select(col).distinct()
-                  .join(dim.select(col), col, "left_anti").withColumn(flag, F.lit(True)))
-        flagged = flagged.join(orphan, col, "left")
+    for col, _, flag in ID_CHECKS:
+        flagged = flagged.join(orphans[col].withColumn(flag, F.lit(True)), col, "left")
     any_null = (F.col("supplier_id").isNull() | F.col("part_id").isNull()
                 | F.col("project_id").isNull())
     reason = (F.when(any_null, F.lit("null_id"))
@@ -43,11 +50,18 @@ def labelled_shipments(shipments: DataFrame, suppliers: DataFrame, parts: DataFr
     return flagged.select(*SHIPMENT_COLUMNS, reason.alias("reason"))
 
 
+def written_orphans(t: SupplyTables, ws: Workspace) -> dict[str, DataFrame]:
+    """The unknown ids per column, written first: their real (usually tiny)
+    size is then known when the fact table is planned, so it is joined by
+    broadcast without a shuffle when small and by sort-merge otherwise."""
+    return {col: ws.write(orphan_keys(t.shipments, t.read(table), col), f"orphan_{col}")
+            for col, table, _ in ID_CHECKS}
+
+
 def run_ingest_shipments(t: SupplyTables, ws: Workspace) -> dict:
     """Label every row once, then split it into the clean table and the
     quarantine; returns the row count per reason."""
-    labelled = ws.write(labelled_shipments(t.shipments, t.suppliers, t.parts, t.projects),
-                        "labelled")
+    labelled = ws.write(labelled_shipments(t.shipments, written_orphans(t, ws)), "labelled")
     labelled.where(F.col("reason").isNull()).drop("reason") \
         .write.mode("errorifexists").parquet(ws.path("shipments"))
     quarantine = labelled.where(F.col("reason").isNotNull())
