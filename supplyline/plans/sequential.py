@@ -11,9 +11,10 @@ part it removes is the ``j``-th candidate of ``c`` once the parts removed
 by *other* cities' earlier requests are skipped (the ``j - 1`` lighter
 survivors went to ``c``'s own earlier requests). The job iterates that
 rule as a fixed point: every round recomputes all claims from the previous
-round's claims, a request's claim depends only on earlier requests, so the
-first ``k`` requests are settled after ``k`` rounds, and the rounds stop as
-soon as no claim changes - in practice after a handful. Candidate lists are
+round's claims. A request's claim depends only on earlier requests, so the
+answer is the only fixed point and the first ``k`` requests are settled
+after ``k`` rounds at worst; the rounds stop as soon as no claim changes,
+in practice after a few. Candidate lists are
 cut at the number of requests, which no claim can pass.
 
 *Additions one at a time.* Each added supplier has no shipments, so once
@@ -55,18 +56,29 @@ def removal_candidates(parts: DataFrame, shipments: DataFrame, projects: DataFra
 
 
 def _claims(requests: DataFrame, ranked: DataFrame, claims: DataFrame | None) -> DataFrame:
-    """One round: each request's position after skipping parts that other
-    cities' earlier requests claimed in ``claims``, and the part there."""
+    """One round: each request's position after skipping, for every earlier
+    request of another city, the position of that request's claim (from
+    ``claims``) when it lies at or before the position reached so far, and
+    the part there.
+
+    With no two claims on one part (as in the answer) this is exactly "the
+    j-th part not taken by other cities earlier". Counting a doubly claimed
+    part twice only matters before the rounds settle, and there it moves a
+    request as far as the competing requests will push it, so a queue of
+    requests sharing the same lightest parts settles in a couple of rounds.
+    """
     if claims is None:
         shifted = requests.withColumn("p", F.col("j"))
     else:
         taken = claims.where(F.col("part_id").isNotNull()).select(
             "part_id", F.col("city").alias("_by_city"), F.col("t").alias("_by_t"))
-        blocked = (ranked.join(taken, "part_id")
+        # one row per claiming request of another city, at the position its
+        # claim has in this city's list (a part claimed twice counts twice)
+        claimed = (ranked.join(taken, "part_id")
                    .where(F.col("_by_city") != F.col("city"))
-                   .groupBy("city", "pos").agg(F.min("_by_t").alias("_beta")))
-        skips = (requests.select("request_id", "city", "t").join(blocked, "city")
-                 .where(F.col("_beta") < F.col("t"))
+                   .select("city", "pos", "_by_t"))
+        skips = (requests.select("request_id", "city", "t").join(claimed, "city")
+                 .where(F.col("_by_t") < F.col("t"))
                  .groupBy("request_id").agg(F.array_sort(F.collect_list("pos")).alias("_skip")))
         shifted = (requests.join(skips, "request_id", "left")
                    .withColumn("p", F.aggregate(F.coalesce("_skip", F.array().cast("array<int>")),
