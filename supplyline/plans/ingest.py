@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyline.functions.columns import div_trunc
 from supplyline.operators.keys import keys_with_collisions
 from supplyline.plans.common import SHIPMENTS_STRIPPED, report, tables
 from supplyline.plans.workloads import validated_requests
@@ -195,3 +196,72 @@ e AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY supplier_id
 SELECT * FROM suppliers WHERE supplier_id NOT IN (SELECT supplier_id FROM e)
 UNION ALL SELECT supplier_id, name, rating, city FROM e WHERE lower(op) <> 'delete'
 """
+
+
+# --- supplier_change_latency -------------------------------------------------
+
+def utc_day(ts: str) -> F.Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_timestamp(ts) / 86400).cast("int"))
+
+
+LATE_AFTER_SECONDS = 3600
+
+
+def supplier_change_latency(spark: SparkSession, root: str,
+                            late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per UTC day of ``changed_at``: distinct changes, repeated deliveries,
+    changes loaded more than ``late_after_seconds`` after they happened, and
+    the largest delay in seconds; this sizes the lateness a change stream
+    must allow for."""
+    changes = tables(spark, root).supplier_changes
+    delay = F.unix_micros("loaded_at") - F.unix_micros("changed_at")
+    per_change = (changes.groupBy("change_id")
+                  .agg(F.count(F.lit(1)).alias("_copies"), F.min("changed_at").alias("changed_at"),
+                       F.max(delay).alias("_delay")))
+    return (per_change.groupBy(utc_day("changed_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("changes"),
+                 F.count_if(F.col("_copies") > 1).alias("repeated"),
+                 F.count_if(F.col("_delay") > late_after_seconds * 1_000_000).alias("late"),
+                 div_trunc(F.max("_delay"), 1_000_000).alias("max_delay_seconds")))
+
+
+SUPPLIER_CHANGE_LATENCY_SQL = """
+WITH c AS (SELECT change_id, count(*) AS copies, min(changed_at) AS changed_at,
+                  max(epoch_us(loaded_at) - epoch_us(changed_at)) AS delay
+           FROM supplier_changes GROUP BY change_id)
+SELECT CAST(timezone('UTC', changed_at) AS DATE) AS day, count(*) AS changes,
+       count(*) FILTER (WHERE copies > 1) AS repeated, count(*) FILTER (WHERE delay > 3600000000) AS late,
+       CAST(max(delay) // 1000000 AS BIGINT) AS max_delay_seconds
+FROM c GROUP BY 1
+"""
+
+
+# --- request_intake ----------------------------------------------------------
+
+def request_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of arrival: add-supplier requests received and how many
+    were valid, missing or too short, for watching form-input quality."""
+    t = tables(spark, root)
+    labelled = validated_requests(t.supplier_requests).join(
+        t.supplier_requests.select("request_id", "received_at"), "request_id")
+    return (labelled.groupBy(utc_day("received_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(F.col("status") == "valid").alias("valid"),
+                 F.count_if(F.col("status") == "missing").alias("missing"),
+                 F.count_if(F.col("status") == "too_short").alias("too_short")))
+
+
+REQUEST_INTAKE_SQL = """
+WITH r AS (SELECT received_at, name,
+                  trim(name, ' ' || chr(9) || chr(10) || chr(13) || chr(0) || chr(11)) AS clean
+           FROM supplier_requests),
+s AS (SELECT received_at,
+             CASE WHEN name IS NULL OR name = '' OR name = '0' THEN 'missing'
+                  WHEN strlen(clean) < 2 THEN 'too_short' ELSE 'valid' END AS status FROM r)
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS requests,
+       count(*) FILTER (WHERE status = 'valid') AS valid,
+       count(*) FILTER (WHERE status = 'missing') AS missing,
+       count(*) FILTER (WHERE status = 'too_short') AS too_short
+FROM s GROUP BY 1
+"""

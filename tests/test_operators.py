@@ -98,3 +98,16 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
             assert sorted(out.collect(), key=key) == sorted(fact.join(dim, "k", how).collect(), key=key)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_range_predicates_cover_every_row_once():
+    from supplyline.sources.jdbc import range_predicates
+    from tests.oracle import data_dir, duck
+    con = duck(data_dir("odd"))
+    preds = range_predicates("city", ["Б", "М", "Т"])
+    total = con.sql("SELECT count(*) FROM suppliers").fetchall()[0][0]
+    covered = sum(con.sql(f"SELECT count(*) FROM suppliers WHERE {p}").fetchall()[0][0] for p in preds)
+    assert covered == total
+    hits = con.sql("SELECT count(*) FROM suppliers WHERE " + " AND ".join(
+        f"coalesce({p}, false) = false" for p in preds)).fetchall()[0][0]
+    assert hits == 0
