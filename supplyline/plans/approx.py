@@ -41,8 +41,13 @@ def approx_load_quantiles(spark: SparkSession, root: str,
             .select("p", F.element_at("_q", F.col("_i") + 1).cast("bigint").alias("load")))
 
 
-def approx_distinct_pairs(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct suppliers, parts, projects and supplier-part pairs."""
+def approx_distinct_pairs(spark: SparkSession, root: str, rsd: float = 0.007) -> DataFrame:
+    """Estimated distinct suppliers, parts, projects and supplier-part pairs.
+
+    ``rsd`` 0.007 gives sketches of 2^15 registers, a standard error near
+    0.57 %, so a 2 % bound holds with a wide margin; the sketch size, not the
+    data, sets the fixed planning cost of the query.
+    """
     sh = tables(spark, root).shipments
     pair = F.when(F.col("supplier_id").isNotNull() & F.col("part_id").isNotNull(),
                   F.xxhash64("supplier_id", "part_id"))
