@@ -1,11 +1,14 @@
 """Sketch answers stay inside their stated error bounds."""
 
+import pytest
+
 from supplyline.plans import approx
 from tests.oracle import data_dir, duck
 
 
-def test_project_sizes(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_project_sizes(spark, scale):
+    root = data_dir(scale)
     exact = dict(duck(root).sql(approx.PROJECT_SIZES_EXACT_SQL).fetchall())
     got = dict((r[0], r[1]) for r in approx.approx_project_sizes(spark, root).collect())
     assert set(got) == set(exact)
@@ -14,8 +17,9 @@ def test_project_sizes(spark):
     assert all(abs(got[k] - v) <= max(0.15 * v, 1) for k, v in exact.items())
 
 
-def test_load_quantiles(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_load_quantiles(spark, scale):
+    root = data_dir(scale)
     loads = sorted(r[0] for r in duck(root).sql(approx.LOADS_EXACT_SQL).fetchall())
     n = len(loads)
     for r in approx.approx_load_quantiles(spark, root).collect():
@@ -25,16 +29,18 @@ def test_load_quantiles(spark):
         assert lo <= (r.p + 0.01) * n and hi >= (r.p - 0.01) * n
 
 
-def test_distinct_counts(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_distinct_counts(spark, scale):
+    root = data_dir(scale)
     exact = duck(root).sql(approx.DISTINCT_PAIRS_EXACT_SQL).fetchall()[0]
     got = approx.approx_distinct_pairs(spark, root).first()
     for e, g in zip(exact, got):
         assert abs(g - e) <= 0.02 * e
 
 
-def test_heavy_hitters(spark):
-    root = data_dir("odd")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_heavy_hitters(spark, scale):
+    root = data_dir(scale)
     rows = duck(root).sql(approx.SUPPLIER_ROWS_EXACT_SQL).fetchall()
     got = {r[0]: r[1] for r in approx.heavy_hitter_suppliers(spark, root).collect()}
     total = rows[0][2]
