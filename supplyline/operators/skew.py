@@ -25,8 +25,12 @@ def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (file sizes scaled by the columns read)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Catalyst's size estimate of ``df`` (file sizes scaled by the columns read);
+    unknown (taken as large) when the session exposes no JVM plan."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except AttributeError:
+        return 1 << 62
 
 
 def broadcast_limit(df: DataFrame) -> int:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from supplyline.functions.columns import div_trunc
 from supplyline.operators.keys import keys_with_collisions
-from supplyline.plans.common import SHIPMENTS_STRIPPED, report, tables
+from supplyline.plans.common import SHIPMENTS_STRIPPED, observed, report, tables
 from supplyline.plans.workloads import validated_requests
 from supplyline.session import Workspace
 from supplyline.sources.tables import SupplyTables
@@ -61,15 +61,19 @@ def written_orphans(t: SupplyTables, ws: Workspace) -> dict[str, DataFrame]:
 
 def run_ingest_shipments(t: SupplyTables, ws: Workspace) -> dict:
     """Label every row once, then split it into the clean table and the
-    quarantine; returns the row count per reason."""
-    labelled = ws.write(labelled_shipments(t.shipments, written_orphans(t, ws)), "labelled")
+    quarantine; returns the row count per reason, counted while labelling."""
+    labelled, obs = observed(
+        labelled_shipments(t.shipments, written_orphans(t, ws)), "ingest_shipments",
+        F.count_if(F.col("reason").isNull()).alias("valid"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
+    labelled.write.mode("errorifexists").parquet(ws.path("labelled"))
+    counts = obs.get
+    labelled = t.spark.read.parquet(ws.path("labelled"))
     labelled.where(F.col("reason").isNull()).drop("reason") \
         .write.mode("errorifexists").parquet(ws.path("shipments"))
-    quarantine = labelled.where(F.col("reason").isNotNull())
-    quarantine.write.mode("errorifexists").parquet(ws.path("quarantine"))
-    counts = {r["reason"]: r["n"] for r in labelled.groupBy("reason")
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    return report("ingest_shipments", **{str(k if k else "valid"): v for k, v in counts.items()})
+    labelled.where(F.col("reason").isNotNull()) \
+        .write.mode("errorifexists").parquet(ws.path("quarantine"))
+    return report("ingest_shipments", **counts)
 
 
 def ingest_shipments(spark: SparkSession, root: str) -> DataFrame:

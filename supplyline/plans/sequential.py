@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from supplyline.functions.columns import strip_form_text
 from supplyline.operators.keys import assign_unique_keys
-from supplyline.plans.common import report, tables
+from supplyline.plans.common import observed, report, tables
 from supplyline.plans.workloads import (lightest_first, supplier_activity,
                                         validated_requests)
 from supplyline.session import Workspace
@@ -108,15 +108,20 @@ def removal_outcomes(spark: SparkSession, requests: DataFrame, parts: DataFrame,
                       "candidates")
     claims = None
     for rnd in range(max_rounds or bound + 1):
-        new = ws.write(_claims(valid, ranked, claims).select(
-            "request_id", "city", "t", "part_id", "weight"), f"claims_{rnd}")
+        new = _claims(valid, ranked, claims).select("request_id", "city", "t", "part_id", "weight")
         if claims is not None:
-            moved = (new.alias("n").join(claims.alias("o"), "request_id")
-                     .where(~F.col("n.part_id").eqNullSafe(F.col("o.part_id"))))
-            if moved.isEmpty():
-                report("apply_removal_requests", rounds=rnd + 1)
-                break
-        claims = new
+            new = new.join(claims.select("request_id", F.col("part_id").alias("_before")),
+                           "request_id", "left")
+            moved = ~F.col("part_id").eqNullSafe(F.col("_before"))
+            new, obs = observed(new, f"round_{rnd}", F.count_if(moved).alias("moved"))
+            new = new.drop("_before")
+        new.write.mode("errorifexists").parquet(ws.path(f"claims_{rnd}"))
+        written = spark.read.parquet(ws.path(f"claims_{rnd}"))
+        if claims is not None and obs.get["moved"] == 0:
+            report("apply_removal_requests", rounds=rnd + 1)
+            claims = written
+            break
+        claims = written
     else:
         if claims is not None and bound:
             raise RuntimeError("removal claims did not settle")

@@ -20,12 +20,25 @@ from supplyline.sources.tables import SCHEMAS, table_path
 
 def _status(spark: SparkSession, path: str):
     """Hadoop file status of ``path`` (any file system), or None if absent."""
-    jvm = spark.sparkContext._jvm
+    try:
+        jvm = spark.sparkContext._jvm
+    except Exception:
+        return _LocalStatus(path) if os.path.exists(path) else None
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.getFileStatus(hpath) if fs.exists(hpath) else None
 
 
+class _LocalStatus:
+    """File status of a local path, for sessions without a JVM gateway."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def isDirectory(self) -> bool:
+        return os.path.isdir(self.path)
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     status = _status(spark, path)
     return status is not None and status.isDirectory()
