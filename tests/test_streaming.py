@@ -82,3 +82,24 @@ def test_small_project_suppliers_can_leave_the_set(spark, staged):
     from supplyline.sources.tables import read_table
     got = jobs.small_project_suppliers_table(spark, read_table(spark, root, "suppliers"), pp, sp)
     assert_same(got, jobs.SMALL_PROJECT_SUPPLIERS_STREAM_SQL, data_dir("odd"))
+
+
+def test_change_log_stream_across_a_restart(spark, tmp_path):
+    src = data_dir("odd")
+    root = tmp_path / "tables"
+    root.mkdir()
+    os.symlink(os.path.join(src, "suppliers.parquet"), root / "suppliers.parquet")
+    split = tmp_path / "split"
+    spark.read.parquet(os.path.join(src, "supplier_changes.parquet")).repartition(4) \
+        .write.parquet(str(split))
+    files = sorted(glob.glob(str(split / "part-*.parquet")))
+    arrive = root / "supplier_changes.parquet"
+    arrive.mkdir()
+    out, ck = str(tmp_path / "latest"), str(tmp_path / "ck")
+    for batch in (files[2:], files[:2]):  # the later files arrive first
+        for f in batch:
+            shutil.copy(f, arrive)
+        run_to_end(jobs.start_supplier_changes(spark, str(root), out, ck, max_files_per_trigger=1))
+    from supplyline.sources.tables import read_table
+    got = jobs.current_suppliers(spark, read_table(spark, str(root), "suppliers"), out)
+    assert_same(got, jobs.APPLY_SUPPLIER_CHANGES_STREAM_SQL, src)
