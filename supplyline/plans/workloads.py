@@ -149,9 +149,13 @@ def suppliers_of_city_parts(spark: SparkSession, root: str, city: str = "Пар
     """Suppliers of any part used by a project whose normalised city matches."""
     t = tables(spark, root)
     projects = t.projects.where(norm_city("city") == norm_city(F.lit(city))).select("project_id")
-    target_parts = (t.shipments.join(projects, "project_id", "left_semi")
-                    .select("part_id").where(F.col("part_id").isNotNull()).distinct())
-    shippers = t.shipments.join(target_parts, "part_id", "left_semi").select("supplier_id")
+    # each hop works on distinct id pairs, reduced map-side before its shuffle
+    project_parts = (t.shipments.where(F.col("part_id").isNotNull())
+                     .select("project_id", "part_id").distinct())
+    target_parts = project_parts.join(projects, "project_id", "left_semi").select("part_id").distinct()
+    supplier_parts = (t.shipments.where(F.col("supplier_id").isNotNull() & F.col("part_id").isNotNull())
+                      .select("supplier_id", "part_id").distinct())
+    shippers = supplier_parts.join(target_parts, "part_id", "left_semi").select("supplier_id").distinct()
     return t.suppliers.join(shippers, "supplier_id", "left_semi")
 
 
