@@ -38,6 +38,7 @@ from supplyline.plans.workloads import (lightest_first, supplier_activity,
 from supplyline.session import Workspace
 
 ORDER = ["received_at", "request_id"]
+ROUNDS_PER_WRITE = 4
 
 
 # --- apply_removal_requests --------------------------------------------------
@@ -106,25 +107,32 @@ def removal_outcomes(spark: SparkSession, requests: DataFrame, parts: DataFrame,
     ranked = ws.write(removal_candidates(parts, shipments, projects,
                                          valid.select("city").distinct(), max(bound, 1)),
                       "candidates")
-    claims = None
-    for rnd in range(max_rounds or bound + 1):
-        new = _claims(valid, ranked, claims).select("request_id", "city", "t", "part_id", "weight")
-        if claims is not None:
-            new = new.join(claims.select("request_id", F.col("part_id").alias("_before")),
-                           "request_id", "left")
-            moved = ~F.col("part_id").eqNullSafe(F.col("_before"))
-            new, obs = observed(new, f"round_{rnd}", F.count_if(moved).alias("moved"))
-            new = new.drop("_before")
-        new.write.mode("errorifexists").parquet(ws.path(f"claims_{rnd}"))
-        written = spark.read.parquet(ws.path(f"claims_{rnd}"))
-        if claims is not None and obs.get["moved"] == 0:
-            report("apply_removal_requests", rounds=rnd + 1)
-            claims = written
+    claims, rounds, settled = None, 0, False
+    limit = max_rounds or bound + 1
+    while rounds < limit:
+        # a few rounds are composed in one plan between writes: each round
+        # is a handful of small joins, so this saves jobs, not work
+        steps = min(ROUNDS_PER_WRITE, limit - rounds)
+        before = claims
+        for _ in range(steps):
+            before, claims = claims, _claims(valid, ranked, claims).select(
+                "request_id", "city", "t", "part_id", "weight")
+        rounds += steps
+        out, obs = claims, None
+        if before is not None:
+            out = claims.join(before.select("request_id", F.col("part_id").alias("_before")),
+                              "request_id", "left")
+            out, obs = observed(out, f"round_{rounds}", F.count_if(
+                ~F.col("part_id").eqNullSafe(F.col("_before"))).alias("moved"))
+            out = out.drop("_before")
+        out.write.mode("errorifexists").parquet(ws.path(f"claims_{rounds}"))
+        claims = spark.read.parquet(ws.path(f"claims_{rounds}"))
+        if obs is not None and obs.get["moved"] == 0:
+            settled = True
+            report("apply_removal_requests", rounds=rounds)
             break
-        claims = written
-    else:
-        if claims is not None and bound:
-            raise RuntimeError("removal claims did not settle")
+    if bound and not settled:
+        raise RuntimeError("removal claims did not settle")
     removed_rows = (shipments.join(claims.where(F.col("part_id").isNotNull()).select("part_id"),
                                    "part_id", "left_semi")
                     .groupBy("part_id").agg(F.count(F.lit(1)).alias("shipments_removed")))
