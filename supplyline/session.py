@@ -28,6 +28,12 @@ SCALE_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # streaming state (latest change per supplier, distinct id pairs) grows
+    # with the dimensions: keep it in RocksDB on local disk, not in the heap,
+    # and checkpoint only its changes each micro-batch
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
