@@ -14,8 +14,14 @@ rule as a fixed point: every round recomputes all claims from the previous
 round's claims. A request's claim depends only on earlier requests, so the
 answer is the only fixed point and the first ``k`` requests are settled
 after ``k`` rounds at worst; the rounds stop as soon as no claim changes,
-in practice after a few. Candidate lists are
-cut at the number of requests, which no claim can pass.
+in practice after a few. Candidate lists are cut at the number of
+requests, which no claim can pass.
+
+Within a round the work is linear: each candidate position taken by
+another city is reduced to the time of its earliest claim, and one sweep
+per city walks that city's requests in order, marking positions as their
+claims fall before the request and finding the ``j``-th unmarked position
+with a binary indexed tree. No request is paired with every claim.
 
 *Additions one at a time.* Each added supplier has no shipments, so once
 one exists it is the least active candidate; the template of request ``i``
@@ -27,6 +33,8 @@ minima of earlier partitions, so no task sees the whole queue.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,37 +64,88 @@ def removal_candidates(parts: DataFrame, shipments: DataFrame, projects: DataFra
     return pairs.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= bound)
 
 
+SWEEP_SCHEMA = "request_id long, p int"
+
+
+def _jth_free_positions(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For one city: each request's ``j``-th candidate position among those
+    not taken by another city's claim made before the request.
+
+    Rows with ``kind`` 0 are the city's requests (``j``, time ``ts`` and
+    request id ``tid``); rows with ``kind`` 1 are taken positions (``pos``)
+    with the time of their earliest claim. Times compare as (``ts``,
+    ``tid``); both are never null, so they stay 64-bit integers in pandas.
+    """
+    req = pdf[pdf["kind"] == 0]
+    req = req.iloc[np.lexsort((req["tid"].to_numpy(), req["ts"].to_numpy()))]
+    blk = pdf[pdf["kind"] == 1].sort_values("pos")
+    n, m = len(req), len(blk)
+    if m == 0:
+        return pd.DataFrame({"request_id": req["tid"].to_numpy(),
+                             "p": req["j"].to_numpy().astype("int32")})
+    # the rank of the first own request that comes after each claim: the
+    # claim hides its position from that request and every later one
+    times = np.concatenate([req["ts"].to_numpy(), blk["ts"].to_numpy()])
+    ids = np.concatenate([req["tid"].to_numpy(), blk["tid"].to_numpy()])
+    order = np.lexsort((ids, times))
+    is_req = order < n
+    own_before = np.cumsum(is_req)
+    first_after = np.empty(m, dtype=np.int64)
+    first_after[order[~is_req] - n] = own_before[~is_req] + 1
+    pos = blk["pos"].to_numpy().astype(np.int64)
+    by_rank = np.argsort(first_after, kind="stable")
+    tree = np.zeros(m + 1, dtype=np.int64)
+    top = 1 << (m.bit_length() - 1)
+    out = np.empty(n, dtype=np.int32)
+    nxt = 0
+    js = req["j"].to_numpy()
+    for i in range(n):
+        j = int(js[i])
+        while nxt < m and first_after[by_rank[nxt]] <= j:
+            k = int(by_rank[nxt]) + 1
+            while k <= m:
+                tree[k] += 1
+                k += k & -k
+            nxt += 1
+        # the largest prefix of taken positions (by position) that still
+        # leaves fewer than j free positions before its last member
+        at, hidden, step = 0, 0, top
+        while step:
+            nb = at + step
+            if nb <= m and pos[nb - 1] - (hidden + tree[nb]) < j:
+                at, hidden = nb, hidden + int(tree[nb])
+            step >>= 1
+        out[i] = j + hidden
+    return pd.DataFrame({"request_id": req["tid"].to_numpy(), "p": out})
+
+
 def _claims(requests: DataFrame, ranked: DataFrame, claims: DataFrame | None) -> DataFrame:
-    """One round: each request's position after skipping, for every earlier
-    request of another city, the position of that request's claim (from
-    ``claims``) when it lies at or before the position reached so far, and
-    the part there.
-
-    With no two claims on one part (as in the answer) this is exactly "the
-    j-th part not taken by other cities earlier". Counting a doubly claimed
-    part twice only matters before the rounds settle, and there it moves a
-    request as far as the competing requests will push it, so a queue of
-    requests sharing the same lightest parts settles in a couple of rounds.
+    """One round: each request's position in its city's list after skipping
+    the positions that, in ``claims``, another city's earlier request took,
+    and the part there.
+
+    A position taken by several requests (possible before the rounds
+    settle) counts once, from its earliest claim.
     """
     if claims is None:
         shifted = requests.withColumn("p", F.col("j"))
     else:
         taken = claims.where(F.col("part_id").isNotNull()).select(
-            "part_id", F.col("city").alias("_by_city"), F.col("t").alias("_by_t"))
-        # one row per claiming request of another city, at the position its
-        # claim has in this city's list (a part claimed twice counts twice)
-        claimed = (ranked.join(taken, "part_id")
+            "part_id", F.col("city").alias("_by_city"),
+            F.struct(F.unix_micros(F.col("t.received_at")).alias("ts"),
+                     F.col("t.request_id").alias("tid")).alias("_by_t"))
+        blocked = (ranked.join(taken, "part_id")
                    .where(F.col("_by_city") != F.col("city"))
-                   .select("city", "pos", "_by_t"))
-        skips = (requests.select("request_id", "city", "t").join(claimed, "city")
-                 .where(F.col("_by_t") < F.col("t"))
-                 .groupBy("request_id").agg(F.array_sort(F.collect_list("pos")).alias("_skip")))
-        shifted = (requests.join(skips, "request_id", "left")
-                   .withColumn("p", F.aggregate(F.coalesce("_skip", F.array().cast("array<int>")),
-                                                F.col("j"),
-                                                lambda acc, q: F.when(q <= acc, acc + 1)
-                                                .otherwise(acc)))
-                   .drop("_skip"))
+                   .groupBy("city", "pos").agg(F.min("_by_t").alias("_by_t"))
+                   .select("city", F.lit(1).alias("kind"), F.lit(None).cast("int").alias("j"), "pos",
+                           F.col("_by_t.ts").alias("ts"), F.col("_by_t.tid").alias("tid")))
+        own = requests.select("city", F.lit(0).alias("kind"), "j",
+                              F.lit(None).cast("int").alias("pos"),
+                              F.unix_micros("received_at").alias("ts"),
+                              F.col("request_id").alias("tid"))
+        moved = (own.unionByName(blocked).groupBy("city")
+                 .applyInPandas(_jth_free_positions, SWEEP_SCHEMA))
+        shifted = requests.join(moved, "request_id", "left")
     at = ranked.select("city", F.col("pos").alias("p"), "part_id", "weight")
     return shifted.join(at, ["city", "p"], "left")
 

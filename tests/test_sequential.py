@@ -118,3 +118,27 @@ def test_prior_minimum_over_many_partitions(spark):
     for i, v in rows:
         assert out[i] == best
         best = v if best is None else min(best, v)
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_jth_free_position_sweep_matches_scan(seed):
+    """The per-city sweep gives each request the j-th position not taken by
+    a claim made before it; checked against a plain scan, with equal
+    instants broken by id and claims before, between and after requests."""
+    import pandas as pd
+
+    rng = random.Random(seed)
+    n, m = rng.randrange(1, 30), rng.randrange(0, 40)
+    big = 7 * 10**18  # ids beyond float precision must survive the sweep
+    req_times = sorted((rng.randrange(0, 20), big + i) for i in range(n))
+    blocks = [(pos, rng.randrange(0, 20), big + 1000 + k)
+              for k, pos in enumerate(rng.sample(range(1, 80), m))]
+    rows = [(0, j, None, ts, tid) for j, (ts, tid) in enumerate(req_times, start=1)]
+    rows += [(1, None, pos, ts, tid) for pos, ts, tid in blocks]
+    rng.shuffle(rows)
+    pdf = pd.DataFrame(rows, columns=["kind", "j", "pos", "ts", "tid"])
+    got = dict(zip(*sequential._jth_free_positions(pdf).to_dict("list").values()))
+    for j, (ts, tid) in enumerate(req_times, start=1):
+        hidden = {pos for pos, bts, btid in blocks if (bts, btid) < (ts, tid)}
+        free = [x for x in range(1, 200) if x not in hidden]
+        assert got[tid] == free[j - 1]
