@@ -20,7 +20,7 @@ from supplyline.session import Workspace
 def suppliers_shipping_part(spark: SparkSession, root: str, part_id: str = "P1") -> DataFrame:
     """Suppliers with at least one shipment of ``part_id``."""
     t = tables(spark, root)
-    shippers = t.shipments.where(F.col("part_id") == part_id).select("supplier_id")
+    shippers = t.shipments_with_id("part_id", part_id).select("supplier_id").distinct()
     return t.suppliers.join(shippers, "supplier_id", "left_semi").select("supplier_id", "name")
 
 
@@ -37,7 +37,7 @@ def suppliers_covering_project_parts(spark: SparkSession, root: str,
                                      project_id: str = "J3") -> DataFrame:
     """Suppliers who ship every part that ``project_id`` uses (division)."""
     t = tables(spark, root)
-    divisor = t.shipments.where(F.col("project_id") == project_id).select("part_id")
+    divisor = t.shipments_with_id("project_id", project_id).select("part_id")
     return divide(t.suppliers.select("supplier_id", "name"), t.shipments, divisor,
                   "supplier_id", "part_id")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplyline.functions.columns import strip_id
@@ -144,6 +145,17 @@ class SupplyTables:
         """Shipments with ids stripped of trailing blanks."""
         return conform_ids(self.shipments_raw)
 
+    def shipments_with_id(self, col: str, value: str) -> DataFrame:
+        """Shipments whose ``col`` id, stripped, equals ``value``.
+
+        A stored id is the clean id followed by blanks, so it starts with the
+        clean id: that prefix test is pushed into the Parquet scan (row groups
+        whose min/max rule it out are skipped), and the exact comparison on
+        the stripped id runs after it.
+        """
+        raw = self.shipments_raw.where(F.col(col).startswith(value))
+        return conform_ids(raw).where(F.col(col) == value)
+
     @cached_property
     def supplier_requests(self) -> DataFrame:
         return self.read("supplier_requests")
