@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from supplyline.functions.columns import strip_form_text
 from supplyline.operators.keys import assign_unique_keys
-from supplyline.plans.common import observed, report, tables
+from supplyline.plans.common import SHIPMENTS_STRIPPED, observed, report, tables
 from supplyline.plans.workloads import (lightest_first, supplier_activity,
                                         validated_requests)
 from supplyline.session import Workspace
@@ -51,15 +51,22 @@ ROUNDS_PER_WRITE = 4
 
 # --- apply_removal_requests --------------------------------------------------
 
+def city_candidate_parts(parts: DataFrame, shipments: DataFrame, projects: DataFrame,
+                         cities: DataFrame) -> DataFrame:
+    """(city, part_id, weight): for each city of ``cities``, the existing parts
+    shipped to one of its projects (project city matched exactly)."""
+    project_parts = (shipments.where(F.col("part_id").isNotNull())
+                     .select("project_id", "part_id").distinct())
+    city_projects = projects.join(cities, "city", "left_semi").select("project_id", "city")
+    return (project_parts.join(city_projects, "project_id").select("city", "part_id").distinct()
+            .join(parts.select("part_id", "weight"), "part_id"))
+
+
 def removal_candidates(parts: DataFrame, shipments: DataFrame, projects: DataFrame,
                        cities: DataFrame, bound: int) -> DataFrame:
     """Per requested city, its candidate parts ranked lightest first (``pos``),
     the first ``bound`` of them."""
-    project_parts = (shipments.where(F.col("part_id").isNotNull())
-                     .select("project_id", "part_id").distinct())
-    city_projects = projects.join(cities, "city", "left_semi").select("project_id", "city")
-    pairs = (project_parts.join(city_projects, "project_id").select("city", "part_id").distinct()
-             .join(parts.select("part_id", "weight"), "part_id"))
+    pairs = city_candidate_parts(parts, shipments, projects, cities)
     w = Window.partitionBy("city").orderBy(*lightest_first())
     return pairs.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= bound)
 
@@ -220,6 +227,69 @@ def apply_removal_requests(spark: SparkSession, root: str) -> DataFrame:
     return outcome
 
 
+# --- removal_contention ------------------------------------------------------
+
+def valid_removal_cities(requests: DataFrame) -> DataFrame:
+    """Requested cities (stripped form input, at least 2 bytes) with the
+    number of valid ``requests`` for each."""
+    city = strip_form_text("city")
+    return (requests.select(city.alias("city"))
+            .where(F.col("city").isNotNull() & (F.octet_length("city") >= 2))
+            .groupBy("city").agg(F.count(F.lit(1)).alias("requests")))
+
+
+def removal_contention(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested city: its valid requests, its candidate parts, how many
+    of those are also candidates of another requested city, and the
+    position (lightest first, from 1) of the first shared one.
+
+    Shared candidates are where requests of one city push another's down
+    its list, so this explains how many rounds the removal queue needs.
+    Everything is an aggregate or a key join; no city's list is sorted in
+    one task: the position is a count of lighter candidates.
+    """
+    t = tables(spark, root)
+    requested = valid_removal_cities(t.removal_requests)
+    cp = city_candidate_parts(t.parts, t.shipments, t.projects, requested.select("city"))
+    listed_by = cp.groupBy("part_id").agg(F.count(F.lit(1)).alias("_cities"))
+    order_key = F.struct(F.col("weight").isNull(), F.coalesce("weight", F.lit(0)), F.col("part_id"))
+    marked = (cp.join(listed_by, "part_id")
+              .select("city", (F.col("_cities") > 1).alias("_shared"), order_key.alias("_key")))
+    first = marked.where("_shared").groupBy("city").agg(F.min("_key").alias("_first"))
+    per_city = (marked.join(first, "city", "left").groupBy("city")
+                .agg(F.count(F.lit(1)).alias("candidates"),
+                     F.count_if("_shared").alias("shared_candidates"),
+                     F.count_if(F.col("_key") <= F.col("_first")).alias("_upto")))
+    return (requested.join(per_city, "city", "left")
+            .select("city", F.col("requests").cast("bigint"),
+                    F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+                    F.coalesce("shared_candidates", F.lit(0)).cast("bigint")
+                    .alias("shared_candidates"),
+                    F.when(F.col("shared_candidates") > 0, F.col("_upto").cast("bigint"))
+                    .alias("first_shared_position")))
+
+
+REMOVAL_CONTENTION_SQL = f"""
+WITH {SHIPMENTS_STRIPPED},
+r AS (SELECT trim(city, ' ' || chr(9) || chr(10) || chr(13) || chr(0) || chr(11)) AS city
+      FROM removal_requests),
+rc AS (SELECT city, count(*) AS requests FROM r WHERE city IS NOT NULL AND strlen(city) >= 2
+       GROUP BY city),
+cp AS (SELECT DISTINCT j.city, p.part_id, p.weight FROM sh s
+       JOIN projects j ON j.project_id = s.project_id JOIN parts p ON p.part_id = s.part_id
+       WHERE j.city IN (SELECT city FROM rc)),
+n AS (SELECT part_id, count(*) AS cities FROM cp GROUP BY part_id),
+ranked AS (SELECT cp.city, n.cities, row_number() OVER (PARTITION BY cp.city
+                  ORDER BY cp.weight ASC NULLS LAST, cp.part_id) AS pos
+           FROM cp JOIN n ON n.part_id = cp.part_id)
+SELECT rc.city, rc.requests, count(ranked.pos) AS candidates,
+       count(ranked.pos) FILTER (WHERE ranked.cities > 1) AS shared_candidates,
+       min(ranked.pos) FILTER (WHERE ranked.cities > 1) AS first_shared_position
+FROM rc LEFT JOIN ranked ON ranked.city = rc.city
+GROUP BY rc.city, rc.requests
+"""
+
+
 # --- add_suppliers_per_request -----------------------------------------------
 
 def prior_minimum(df: DataFrame, value: str, order: list[str], ws: Workspace,
