@@ -6,22 +6,16 @@ driver.
 *Part removals.* Request ``t`` for city ``c`` removes the lightest part of
 ``c`` still present. Removing a part removes only that part's shipments,
 so the candidate list of a city only ever loses the parts removed by other
-requests. If ``j`` is the rank of ``t`` among the requests for ``c``, the
-part it removes is the ``j``-th candidate of ``c`` once the parts removed
-by *other* cities' earlier requests are skipped (the ``j - 1`` lighter
-survivors went to ``c``'s own earlier requests). The job iterates that
-rule as a fixed point: every round recomputes all claims from the previous
-round's claims. A request's claim depends only on earlier requests, so the
-answer is the only fixed point and the first ``k`` requests are settled
-after ``k`` rounds at worst; the rounds stop as soon as no claim changes,
-in practice after a few. Candidate lists are cut at the number of
-requests, which no claim can pass.
-
-Within a round the work is linear: each candidate position taken by
-another city is reduced to the time of its earliest claim, and one sweep
-per city walks that city's requests in order, marking positions as their
-claims fall before the request and finding the ``j``-th unmarked position
-with a binary indexed tree. No request is paired with every claim.
+requests. The queue is cut into time-contiguous chunks of at most about
+``chunk_requests`` requests (range partitions of the arrival order) and the
+chunks run one after another. Before a chunk, every part removed by earlier
+chunks is final; a city with ``n`` requests in a chunk of ``B`` requests
+takes its parts from the first ``B`` still-present candidates of its list
+(its own ``n`` plus at most ``B - n`` taken by the chunk's other cities), so
+the lists are cut there by a per-city top-k. One task then replays the
+chunk one request at a time over those cut lists: its input is bounded by
+the chunk size, never by the shipments, and each chunk's outcome is written
+before the next one starts, so a lost executor only repeats one chunk.
 
 *Additions one at a time.* Each added supplier has no shipments, so once
 one exists it is the least active candidate; the template of request ``i``
@@ -40,13 +34,14 @@ from pyspark.sql import functions as F
 
 from supplyline.functions.columns import strip_form_text
 from supplyline.operators.keys import assign_unique_keys
-from supplyline.plans.common import SHIPMENTS_STRIPPED, observed, report, tables
+from supplyline.plans.common import SHIPMENTS_STRIPPED, report, tables
 from supplyline.plans.workloads import (lightest_first, supplier_activity,
                                         validated_requests)
 from supplyline.session import Workspace
 
 ORDER = ["received_at", "request_id"]
-ROUNDS_PER_WRITE = 4
+# Requests replayed together in one task; bounds that task's input.
+CHUNK_REQUESTS = 2000
 
 
 # --- apply_removal_requests --------------------------------------------------
@@ -71,134 +66,86 @@ def removal_candidates(parts: DataFrame, shipments: DataFrame, projects: DataFra
     return pairs.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= bound)
 
 
-SWEEP_SCHEMA = "request_id long, p int"
+TAKEN_SCHEMA = "request_id long, part_id string"
 
 
-def _jth_free_positions(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one city: each request's ``j``-th candidate position among those
-    not taken by another city's claim made before the request.
+def take_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Replay one chunk of removal requests one by one.
 
-    Rows with ``kind`` 0 are the city's requests (``j``, time ``ts`` and
-    request id ``tid``); rows with ``kind`` 1 are taken positions (``pos``)
-    with the time of their earliest claim. Times compare as (``ts``,
-    ``tid``); both are never null, so they stay 64-bit integers in pandas.
+    Rows with ``kind`` 0 are requests (``city``, time ``ts``, id ``tid``);
+    rows with ``kind`` 1 are the still-present candidates of each city, in
+    list order ``pos``. Each request takes the first candidate of its city
+    that no earlier request of the chunk took; a pointer per city only moves
+    forward, so the replay is linear in the rows. Returns ``request_id`` and
+    the ``part_id`` taken (null when the list is used up).
     """
     req = pdf[pdf["kind"] == 0]
     req = req.iloc[np.lexsort((req["tid"].to_numpy(), req["ts"].to_numpy()))]
-    blk = pdf[pdf["kind"] == 1].sort_values("pos")
-    n, m = len(req), len(blk)
-    if m == 0:
-        return pd.DataFrame({"request_id": req["tid"].to_numpy(),
-                             "p": req["j"].to_numpy().astype("int32")})
-    # the rank of the first own request that comes after each claim: the
-    # claim hides its position from that request and every later one
-    times = np.concatenate([req["ts"].to_numpy(), blk["ts"].to_numpy()])
-    ids = np.concatenate([req["tid"].to_numpy(), blk["tid"].to_numpy()])
-    order = np.lexsort((ids, times))
-    is_req = order < n
-    own_before = np.cumsum(is_req)
-    first_after = np.empty(m, dtype=np.int64)
-    first_after[order[~is_req] - n] = own_before[~is_req] + 1
-    pos = blk["pos"].to_numpy().astype(np.int64)
-    by_rank = np.argsort(first_after, kind="stable")
-    tree = np.zeros(m + 1, dtype=np.int64)
-    top = 1 << (m.bit_length() - 1)
-    out = np.empty(n, dtype=np.int32)
-    nxt = 0
-    js = req["j"].to_numpy()
-    for i in range(n):
-        j = int(js[i])
-        while nxt < m and first_after[by_rank[nxt]] <= j:
-            k = int(by_rank[nxt]) + 1
-            while k <= m:
-                tree[k] += 1
-                k += k & -k
-            nxt += 1
-        # the largest prefix of taken positions (by position) that still
-        # leaves fewer than j free positions before its last member
-        at, hidden, step = 0, 0, top
-        while step:
-            nb = at + step
-            if nb <= m and pos[nb - 1] - (hidden + tree[nb]) < j:
-                at, hidden = nb, hidden + int(tree[nb])
-            step >>= 1
-        out[i] = j + hidden
-    return pd.DataFrame({"request_id": req["tid"].to_numpy(), "p": out})
-
-
-def _claims(requests: DataFrame, ranked: DataFrame, claims: DataFrame | None) -> DataFrame:
-    """One round: each request's position in its city's list after skipping
-    the positions that, in ``claims``, another city's earlier request took,
-    and the part there.
-
-    A position taken by several requests (possible before the rounds
-    settle) counts once, from its earliest claim.
-    """
-    if claims is None:
-        shifted = requests.withColumn("p", F.col("j"))
-    else:
-        taken = claims.where(F.col("part_id").isNotNull()).select(
-            "part_id", F.col("city").alias("_by_city"),
-            F.struct(F.unix_micros(F.col("t.received_at")).alias("ts"),
-                     F.col("t.request_id").alias("tid")).alias("_by_t"))
-        blocked = (ranked.join(taken, "part_id")
-                   .where(F.col("_by_city") != F.col("city"))
-                   .groupBy("city", "pos").agg(F.min("_by_t").alias("_by_t"))
-                   .select("city", F.lit(1).alias("kind"), F.lit(None).cast("int").alias("j"), "pos",
-                           F.col("_by_t.ts").alias("ts"), F.col("_by_t.tid").alias("tid")))
-        own = requests.select("city", F.lit(0).alias("kind"), "j",
-                              F.lit(None).cast("int").alias("pos"),
-                              F.unix_micros("received_at").alias("ts"),
-                              F.col("request_id").alias("tid"))
-        moved = (own.unionByName(blocked).groupBy("city")
-                 .applyInPandas(_jth_free_positions, SWEEP_SCHEMA))
-        shifted = requests.join(moved, "request_id", "left")
-    at = ranked.select("city", F.col("pos").alias("p"), "part_id", "weight")
-    return shifted.join(at, ["city", "p"], "left")
+    lst = pdf[pdf["kind"] == 1].sort_values(["city", "pos"])
+    codes, names = pd.factorize(lst["part_id"])
+    cities = lst["city"].to_numpy()
+    firsts, starts = np.unique(cities, return_index=True)
+    ends = np.append(starts[1:], len(cities))
+    span = {c: [int(b), int(e)] for c, b, e in zip(firsts, starts, ends)}
+    taken = np.zeros(len(names), dtype=bool)
+    out = []
+    for city in req["city"].to_numpy():
+        got = None
+        at = span.get(city)
+        if at is not None:
+            i, end = at
+            while i < end and taken[codes[i]]:
+                i += 1
+            if i < end:
+                taken[codes[i]] = True
+                got = names[codes[i]]
+                i += 1
+            at[0] = i
+        out.append(got)
+    return pd.DataFrame({"request_id": req["tid"].to_numpy(), "part_id": pd.Series(out, dtype=object)})
 
 
 def removal_outcomes(spark: SparkSession, requests: DataFrame, parts: DataFrame,
                      shipments: DataFrame, projects: DataFrame, ws: Workspace,
-                     max_rounds: int | None = None) -> DataFrame:
+                     chunk_requests: int = CHUNK_REQUESTS) -> DataFrame:
     """Per request: status (rejected, no_match, removed), part_id, weight and
     shipments_removed, as if the requests ran one by one in arrival order."""
     cleaned = requests.select("request_id", "received_at",
                               strip_form_text("city").alias("city"))
     ok = F.col("city").isNotNull() & (F.octet_length("city") >= 2)
-    valid = ws.write(cleaned.where(ok).withColumns({
-        "t": F.struct(*ORDER),
-        "j": F.row_number().over(Window.partitionBy("city").orderBy(*ORDER))}),
-        "valid_requests")
+    valid = ws.write(cleaned.where(ok), "valid_requests")
     bound = valid.count()
-    ranked = ws.write(removal_candidates(parts, shipments, projects,
-                                         valid.select("city").distinct(), max(bound, 1)),
-                      "candidates")
-    claims, rounds, settled = None, 0, False
-    limit = max_rounds or bound + 1
-    while rounds < limit:
-        # a few rounds are composed in one plan between writes: each round
-        # is a handful of small joins, so this saves jobs, not work
-        steps = min(ROUNDS_PER_WRITE, limit - rounds)
-        before = claims
-        for _ in range(steps):
-            before, claims = claims, _claims(valid, ranked, claims).select(
-                "request_id", "city", "t", "part_id", "weight")
-        rounds += steps
-        out, obs = claims, None
-        if before is not None:
-            out = claims.join(before.select("request_id", F.col("part_id").alias("_before")),
-                              "request_id", "left")
-            out, obs = observed(out, f"round_{rounds}", F.count_if(
-                ~F.col("part_id").eqNullSafe(F.col("_before"))).alias("moved"))
-            out = out.drop("_before")
-        out.write.mode("errorifexists").parquet(ws.path(f"claims_{rounds}"))
-        claims = spark.read.parquet(ws.path(f"claims_{rounds}"))
-        if obs is not None and obs.get["moved"] == 0:
-            settled = True
-            report("apply_removal_requests", rounds=rounds)
-            break
-    if bound and not settled:
-        raise RuntimeError("removal claims did not settle")
+    taken_path = ws.path("taken")
+    if bound:
+        chunked = ws.write(valid.repartitionByRange(-(-bound // chunk_requests), *ORDER)
+                           .withColumn("chunk", F.spark_partition_id()), "chunked")
+        # no request reaches past position ``bound`` of its city's list
+        ranked = ws.write(removal_candidates(parts, shipments, projects,
+                                             valid.select("city").distinct(), bound), "candidates")
+        sizes = chunked.groupBy("chunk").agg(F.count(F.lit(1)).alias("n")).orderBy("chunk").collect()
+        for number, row in enumerate(sizes):
+            reqs = chunked.where(F.col("chunk") == row["chunk"])
+            present = ranked.join(reqs.select("city").distinct(), "city", "left_semi")
+            if number:
+                gone = spark.read.parquet(taken_path).where(F.col("part_id").isNotNull())
+                present = present.join(gone.select("part_id"), "part_id", "left_anti")
+            lists = (present.withColumn("pos", F.row_number().over(
+                Window.partitionBy("city").orderBy(*lightest_first())))
+                .where(F.col("pos") <= row["n"]))
+            events = (reqs.select("chunk", F.lit(0).alias("kind"), "city",
+                                  F.lit(0).alias("pos"), F.lit(None).cast("string").alias("part_id"),
+                                  F.unix_micros("received_at").alias("ts"),
+                                  F.col("request_id").alias("tid"))
+                      .unionByName(lists.select(F.lit(row["chunk"]).alias("chunk"), F.lit(1).alias("kind"),
+                                                "city", "pos", "part_id", F.lit(0).cast("long").alias("ts"),
+                                                F.lit(0).cast("long").alias("tid"))))
+            (events.groupBy("chunk").applyInPandas(take_in_order, TAKEN_SCHEMA)
+             .write.mode("errorifexists").parquet(f"{taken_path}/chunk={row['chunk']}"))
+        claims = spark.read.parquet(taken_path).select("request_id", "part_id")
+    else:
+        claims = spark.createDataFrame([], TAKEN_SCHEMA)
+    report("apply_removal_requests", requests=bound)
+    claims = claims.join(parts.select("part_id", "weight"), "part_id", "left")
     removed_rows = (shipments.join(claims.where(F.col("part_id").isNotNull()).select("part_id"),
                                    "part_id", "left_semi")
                     .groupBy("part_id").agg(F.count(F.lit(1)).alias("shipments_removed")))

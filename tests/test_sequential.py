@@ -57,8 +57,9 @@ def made_up_requests(projects, n, seed):
     return out
 
 
-@pytest.mark.parametrize("scale,n", [("odd", 0), ("sf0.01", 0), ("odd", 120)])
-def test_removals_match_one_by_one(spark, scale, n):
+@pytest.mark.parametrize("scale,n,chunk", [("odd", 0, 2000), ("sf0.01", 0, 2000), ("sf0.01", 0, 2),
+                                           ("odd", 120, 2000), ("odd", 120, 7), ("odd", 120, 1)])
+def test_removals_match_one_by_one(spark, scale, n, chunk):
     root = data_dir(scale)
     t = tables(spark, root)
     parts = [tuple(r) for r in t.parts.select("part_id", "weight").collect()]
@@ -73,7 +74,7 @@ def test_removals_match_one_by_one(spark, scale, n):
     ws = Workspace(spark, "removal-test")
     got = {r["request_id"]: (r["status"], r["part_id"], r["weight"], r["shipments_removed"])
            for r in sequential.removal_outcomes(spark, req_df, t.parts, t.shipments, t.projects,
-                                                ws).collect()}
+                                                ws, chunk_requests=chunk).collect()}
     assert got == brute_removals(reqs, parts, shipments, projects)
     if n:
         assert sum(1 for v in got.values() if v[0] == "removed") > 30
@@ -120,25 +121,28 @@ def test_prior_minimum_over_many_partitions(spark):
         best = v if best is None else min(best, v)
 
 
-@pytest.mark.parametrize("seed", range(40))
-def test_jth_free_position_sweep_matches_scan(seed):
-    """The per-city sweep gives each request the j-th position not taken by
-    a claim made before it; checked against a plain scan, with equal
-    instants broken by id and claims before, between and after requests."""
+
+@pytest.mark.parametrize("seed", range(30))
+def test_chunk_replay_matches_one_by_one(seed):
+    """The in-task replay gives each request the lightest listed part of its
+    city that no earlier request took, ties in time broken by id."""
     import pandas as pd
 
     rng = random.Random(seed)
-    n, m = rng.randrange(1, 30), rng.randrange(0, 40)
-    big = 7 * 10**18  # ids beyond float precision must survive the sweep
-    req_times = sorted((rng.randrange(0, 20), big + i) for i in range(n))
-    blocks = [(pos, rng.randrange(0, 20), big + 1000 + k)
-              for k, pos in enumerate(rng.sample(range(1, 80), m))]
-    rows = [(0, j, None, ts, tid) for j, (ts, tid) in enumerate(req_times, start=1)]
-    rows += [(1, None, pos, ts, tid) for pos, ts, tid in blocks]
+    big = 7 * 10**18  # ids beyond float precision must survive the replay
+    cities = ["Рим", "Париж", "Осло", "Нет"][:rng.randrange(1, 5)]
+    pool = [f"P{i}" for i in range(rng.randrange(1, 25))]
+    lists = {c: sorted(rng.sample(pool, rng.randrange(0, len(pool) + 1)), key=lambda p: int(p[1:]))
+             for c in cities[:-1] or cities}
+    reqs = [(rng.randrange(0, 10), big + i, rng.choice(cities)) for i in range(rng.randrange(1, 40))]
+    rows = [(0, city, 0, None, ts, tid) for ts, tid, city in reqs]
+    rows += [(1, c, pos, p, 0, 0) for c, ps in lists.items() for pos, p in enumerate(ps, start=1)]
     rng.shuffle(rows)
-    pdf = pd.DataFrame(rows, columns=["kind", "j", "pos", "ts", "tid"])
-    got = dict(zip(*sequential._jth_free_positions(pdf).to_dict("list").values()))
-    for j, (ts, tid) in enumerate(req_times, start=1):
-        hidden = {pos for pos, bts, btid in blocks if (bts, btid) < (ts, tid)}
-        free = [x for x in range(1, 200) if x not in hidden]
-        assert got[tid] == free[j - 1]
+    pdf = pd.DataFrame(rows, columns=["kind", "city", "pos", "part_id", "ts", "tid"])
+    got = dict(zip(*sequential.take_in_order(pdf).to_dict("list").values()))
+    removed = set()
+    for ts, tid, city in sorted(reqs):
+        free = [p for p in lists.get(city, []) if p not in removed]
+        want = free[0] if free else None
+        removed.add(want)
+        assert got[tid] == want
