@@ -120,12 +120,20 @@ def removal_outcomes(spark: SparkSession, requests: DataFrame, parts: DataFrame,
         chunked = ws.write(valid.repartitionByRange(-(-bound // chunk_requests), *ORDER)
                            .withColumn("chunk", F.spark_partition_id()), "chunked")
         # no request reaches past position ``bound`` of its city's list
+        # sorted by position, so the scan of a chunk skips row groups beyond its reach
         ranked = ws.write(removal_candidates(parts, shipments, projects,
-                                             valid.select("city").distinct(), bound), "candidates")
+                                             valid.select("city").distinct(), bound)
+                          .sortWithinPartitions("pos"), "candidates")
         sizes = chunked.groupBy("chunk").agg(F.count(F.lit(1)).alias("n")).orderBy("chunk").collect()
+        offset = 0
         for number, row in enumerate(sizes):
             reqs = chunked.where(F.col("chunk") == row["chunk"])
-            present = ranked.join(reqs.select("city").distinct(), "city", "left_semi")
+            # at most ``offset`` parts are gone, so a city's first ``n``
+            # still-present candidates lie within its first offset + n positions
+            reach = offset + row["n"]
+            offset = reach
+            present = (ranked.where(F.col("pos") <= reach)
+                       .join(reqs.select("city").distinct(), "city", "left_semi"))
             if number:
                 gone = spark.read.parquet(taken_path).where(F.col("part_id").isNotNull())
                 present = present.join(gone.select("part_id"), "part_id", "left_anti")
