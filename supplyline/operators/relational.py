@@ -132,7 +132,9 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """The first ``k`` rows of every group by ``order``, numbered from 1.
 
     Spark plans a rank filter over a window as a partial group limit before
-    the shuffle, so a hot group ships at most ``k`` rows per map task.
+    the shuffle, so a hot group ships at most ``k`` rows per map task. It
+    does so for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``
+    (1000 by default); the jobs here use small ``k``.
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)

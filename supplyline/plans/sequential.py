@@ -40,8 +40,10 @@ from supplyline.plans.workloads import (lightest_first, supplier_activity,
 from supplyline.session import Workspace
 
 ORDER = ["received_at", "request_id"]
-# Requests replayed together in one task; bounds that task's input.
-CHUNK_REQUESTS = 2000
+# Requests replayed together in one task; bounds that task's input. At most
+# the window group limit threshold (1000 by default), so each chunk's
+# per-city cut is limited per map task before its shuffle.
+CHUNK_REQUESTS = 1000
 
 
 # --- apply_removal_requests --------------------------------------------------
@@ -59,11 +61,26 @@ def city_candidate_parts(parts: DataFrame, shipments: DataFrame, projects: DataF
 
 def removal_candidates(parts: DataFrame, shipments: DataFrame, projects: DataFrame,
                        cities: DataFrame, bound: int) -> DataFrame:
-    """Per requested city, its candidate parts ranked lightest first (``pos``),
-    the first ``bound`` of them."""
+    """Per requested city, its first ``bound`` candidate parts ranked
+    lightest first (``pos``).
+
+    Spark limits a ranked window per map task only up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` rows, and ``bound``
+    grows with the queue; so the ranking first keeps only the weight groups
+    that hold some of a city's first ``bound`` candidates, found from a
+    per-(city, weight) count, and never sorts a city's whole list.
+    """
     pairs = city_candidate_parts(parts, shipments, projects, cities)
+    counts = pairs.groupBy("city", "weight").agg(F.count(F.lit(1)).alias("_n"))
+    lighter = Window.partitionBy("city").orderBy(F.asc_nulls_last("weight")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    reached = (counts.withColumn("_before", F.coalesce(F.sum("_n").over(lighter), F.lit(0)))
+               .where(F.col("_before") < bound)
+               .select(F.col("city").alias("_c"), F.col("weight").alias("_w")))
+    kept = pairs.join(reached, (F.col("city") == F.col("_c"))
+                      & F.col("weight").eqNullSafe(F.col("_w")), "left_semi")
     w = Window.partitionBy("city").orderBy(*lightest_first())
-    return pairs.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= bound)
+    return kept.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= bound)
 
 
 TAKEN_SCHEMA = "request_id long, part_id string"

@@ -146,3 +146,20 @@ def test_chunk_replay_matches_one_by_one(seed):
         want = free[0] if free else None
         removed.add(want)
         assert got[tid] == want
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_candidate_ranking_equals_a_full_sort(spark, scale):
+    """The weight-group prefilter keeps exactly each city's first candidates."""
+    from pyspark.sql import Window
+
+    t = tables(spark, data_dir(scale))
+    cities = t.projects.where(F.col("city").isNotNull()).select("city").distinct()
+    pairs = sequential.city_candidate_parts(t.parts, t.shipments, t.projects, cities)
+    full = pairs.withColumn("pos", F.row_number().over(
+        Window.partitionBy("city").orderBy(*sequential.lightest_first())))
+    for bound in (1, 3, 40, 5000):
+        got = sequential.removal_candidates(t.parts, t.shipments, t.projects, cities, bound)
+        want = full.where(F.col("pos") <= bound)
+        cols = ["city", "part_id", "weight", "pos"]
+        assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
