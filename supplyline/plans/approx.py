@@ -1,7 +1,8 @@
 """Cheap sizing answers with bounded error, for planning at scale.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``),
-merged across map tasks; quantiles use Spark's Greenwald-Khanna summary
+Distinct counts use HyperLogLog sketches merged across map tasks
+(``approx_count_distinct`` per project, DataSketches ``hll_sketch_agg``
+for the table-wide counts); quantiles use Spark's Greenwald-Khanna summary
 (``percentile_approx``), whose answer is always a value from the data.
 Heavy hitters are counted exactly: the count per supplier is reduced
 map-side, so it costs one pass and a shuffle of one row per supplier per
@@ -41,20 +42,26 @@ def approx_load_quantiles(spark: SparkSession, root: str,
             .select("p", F.element_at("_q", F.col("_i") + 1).cast("bigint").alias("load")))
 
 
-def approx_distinct_pairs(spark: SparkSession, root: str, rsd: float = 0.007) -> DataFrame:
+def approx_distinct_pairs(spark: SparkSession, root: str, lg_k: int = 16) -> DataFrame:
     """Estimated distinct suppliers, parts, projects and supplier-part pairs.
 
-    ``rsd`` 0.007 gives sketches of 2^15 registers, a standard error near
-    0.57 %, so a 2 % bound holds with a wide margin; the sketch size, not the
-    data, sets the fixed planning cost of the query.
+    Each count is an Apache DataSketches HLL sketch with ``2^lg_k``
+    registers (``hll_sketch_agg``): a relative standard error of
+    ``1.04 / 2^(lg_k / 2)``, 0.41 % at the default 16, so a 2 % bound holds
+    with a wide margin, and small counts are exact. The sketch is one binary
+    aggregation buffer per task (merged after the shuffle), so it does not
+    widen the generated code the way a register-per-field sketch does.
+    Pairs are sketched by a 64-bit hash of the two ids.
     """
     sh = tables(spark, root).shipments
     pair = F.when(F.col("supplier_id").isNotNull() & F.col("part_id").isNotNull(),
                   F.xxhash64("supplier_id", "part_id"))
-    return sh.agg(F.approx_count_distinct("supplier_id", rsd).alias("suppliers"),
-                  F.approx_count_distinct("part_id", rsd).alias("parts"),
-                  F.approx_count_distinct("project_id", rsd).alias("projects"),
-                  F.approx_count_distinct(pair, rsd).alias("pairs"))
+
+    def estimate(c, name: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(name)
+
+    return sh.agg(estimate(F.col("supplier_id"), "suppliers"), estimate(F.col("part_id"), "parts"),
+                  estimate(F.col("project_id"), "projects"), estimate(pair, "pairs"))
 
 
 def heavy_hitter_suppliers(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
