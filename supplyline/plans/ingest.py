@@ -60,27 +60,31 @@ def written_orphans(t: SupplyTables, ws: Workspace) -> dict[str, DataFrame]:
 
 
 def run_ingest_shipments(t: SupplyTables, ws: Workspace) -> dict:
-    """Label every row once, then split it into the clean table and the
-    quarantine; returns the row count per reason, counted while labelling."""
-    labelled, obs = observed(
-        labelled_shipments(t.shipments, written_orphans(t, ws)), "ingest_shipments",
-        F.count_if(F.col("reason").isNull()).alias("valid"),
-        *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
-    labelled.write.mode("errorifexists").parquet(ws.path("labelled"))
-    counts = obs.get
-    labelled = t.spark.read.parquet(ws.path("labelled"))
-    labelled.where(F.col("reason").isNull()).drop("reason") \
-        .write.mode("errorifexists").parquet(ws.path("shipments"))
-    labelled.where(F.col("reason").isNotNull()) \
-        .write.mode("errorifexists").parquet(ws.path("quarantine"))
-    return report("ingest_shipments", **counts)
+    """Write the clean table and the quarantine straight from the labelling
+    plan, and return the row count per reason, counted while writing.
+
+    Labelling is one scan of the fact table joined to the small orphan-id
+    sets, so running it once per output costs a scan, while writing a
+    labelled copy first would write (and read back) every row twice.
+    """
+    labelled = labelled_shipments(t.shipments, written_orphans(t, ws))
+    clean, valid = observed(labelled.where(F.col("reason").isNull()).drop("reason"),
+                            "ingest_valid", F.count(F.lit(1)).alias("valid"))
+    clean.write.mode("errorifexists").parquet(ws.path("shipments"))
+    rejected, reasons = observed(labelled.where(F.col("reason").isNotNull()), "ingest_rejected",
+                                 *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
+    rejected.write.mode("errorifexists").parquet(ws.path("quarantine"))
+    return report("ingest_shipments", **valid.get, **reasons.get)
 
 
 def ingest_shipments(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw shipment row with its reason (null when valid)."""
+    """Every raw shipment row with its reason (null when valid): the clean
+    table and the quarantine it was split into."""
     ws = Workspace(spark, "ingest_shipments")
     run_ingest_shipments(tables(spark, root), ws)
-    return spark.read.parquet(ws.path("labelled"))
+    clean = spark.read.parquet(ws.path("shipments")).withColumn(
+        "reason", F.lit(None).cast("string"))
+    return clean.unionByName(spark.read.parquet(ws.path("quarantine")))
 
 
 INGEST_SHIPMENTS_SQL = f"""
