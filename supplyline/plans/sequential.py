@@ -27,13 +27,12 @@ minima of earlier partitions, so no task sees the whole queue.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplyline.functions.columns import strip_form_text
 from supplyline.operators.keys import assign_unique_keys
+from supplyline.operators.replay import TAKEN_SCHEMA, take_in_order
 from supplyline.plans.common import SHIPMENTS_STRIPPED, report, tables
 from supplyline.plans.workloads import (lightest_first, supplier_activity,
                                         validated_requests)
@@ -83,45 +82,6 @@ def removal_candidates(parts: DataFrame, shipments: DataFrame, projects: DataFra
     return kept.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= bound)
 
 
-TAKEN_SCHEMA = "request_id long, part_id string"
-
-
-def take_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one chunk of removal requests one by one.
-
-    Rows with ``kind`` 0 are requests (``city``, time ``ts``, id ``tid``);
-    rows with ``kind`` 1 are the still-present candidates of each city, in
-    list order ``pos``. Each request takes the first candidate of its city
-    that no earlier request of the chunk took; a pointer per city only moves
-    forward, so the replay is linear in the rows. Returns ``request_id`` and
-    the ``part_id`` taken (null when the list is used up).
-    """
-    req = pdf[pdf["kind"] == 0]
-    req = req.iloc[np.lexsort((req["tid"].to_numpy(), req["ts"].to_numpy()))]
-    lst = pdf[pdf["kind"] == 1].sort_values(["city", "pos"])
-    codes, names = pd.factorize(lst["part_id"])
-    cities = lst["city"].to_numpy()
-    firsts, starts = np.unique(cities, return_index=True)
-    ends = np.append(starts[1:], len(cities))
-    span = {c: [int(b), int(e)] for c, b, e in zip(firsts, starts, ends)}
-    taken = np.zeros(len(names), dtype=bool)
-    out = []
-    for city in req["city"].to_numpy():
-        got = None
-        at = span.get(city)
-        if at is not None:
-            i, end = at
-            while i < end and taken[codes[i]]:
-                i += 1
-            if i < end:
-                taken[codes[i]] = True
-                got = names[codes[i]]
-                i += 1
-            at[0] = i
-        out.append(got)
-    return pd.DataFrame({"request_id": req["tid"].to_numpy(), "part_id": pd.Series(out, dtype=object)})
-
-
 def removal_outcomes(spark: SparkSession, requests: DataFrame, parts: DataFrame,
                      shipments: DataFrame, projects: DataFrame, ws: Workspace,
                      chunk_requests: int = CHUNK_REQUESTS) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from supplyline.operators.replay import take_in_order
 from supplyline.plans import sequential
 from supplyline.plans.common import tables
 from supplyline.session import Workspace
@@ -139,7 +140,7 @@ def test_chunk_replay_matches_one_by_one(seed):
     rows += [(1, c, pos, p, 0, 0) for c, ps in lists.items() for pos, p in enumerate(ps, start=1)]
     rng.shuffle(rows)
     pdf = pd.DataFrame(rows, columns=["kind", "city", "pos", "part_id", "ts", "tid"])
-    got = dict(zip(*sequential.take_in_order(pdf).to_dict("list").values()))
+    got = dict(zip(*take_in_order(pdf).to_dict("list").values()))
     removed = set()
     for ts, tid, city in sorted(reqs):
         free = [p for p in lists.get(city, []) if p not in removed]
