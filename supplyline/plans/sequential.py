@@ -94,10 +94,12 @@ def removal_outcomes(spark: SparkSession, requests: DataFrame, parts: DataFrame,
     bound = valid.count()
     taken_path = ws.path("taken")
     if bound:
+        # one folder per chunk, so reading a chunk prunes to its folder
         chunked = ws.write(valid.repartitionByRange(-(-bound // chunk_requests), *ORDER)
-                           .withColumn("chunk", F.spark_partition_id()), "chunked")
-        # no request reaches past position ``bound`` of its city's list
-        # sorted by position, so the scan of a chunk skips row groups beyond its reach
+                           .withColumn("chunk", F.spark_partition_id()), "chunked",
+                           partition_by=["chunk"])
+        # no request reaches past position ``bound`` of its city's list; sorted
+        # by position, so the scan of a chunk skips row groups beyond its reach
         ranked = ws.write(removal_candidates(parts, shipments, projects,
                                              valid.select("city").distinct(), bound)
                           .sortWithinPartitions("pos"), "candidates")
