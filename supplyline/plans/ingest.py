@@ -29,10 +29,20 @@ ID_CHECKS = (("supplier_id", "suppliers", "_os"), ("part_id", "parts", "_op"),
              ("project_id", "projects", "_oj"))
 
 
-def orphan_keys(shipments: DataFrame, dim: DataFrame, col: str) -> DataFrame:
-    """Distinct non-null ids of ``col`` that ``dim`` lacks."""
-    return (shipments.where(F.col(col).isNotNull()).select(col).distinct()
-            .join(dim.select(col), col, "left_anti"))
+def all_orphan_keys(shipments: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """(col, id): for every id column of ``dims``, its distinct non-null ids
+    that the dimension lacks, from one scan of the fact table (each row
+    becomes one (col, id) pair per column, reduced per task before the
+    shuffle)."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).alias("id"))
+                                for c in dims]))
+    ids = (shipments.select(pairs.alias("_p")).select("_p.*")
+           .where(F.col("id").isNotNull()).distinct())
+    known = None
+    for c, dim in dims.items():
+        keys = dim.select(F.lit(c).alias("col"), F.col(c).alias("id"))
+        known = keys if known is None else known.unionByName(keys)
+    return ids.join(known, ["col", "id"], "left_anti")
 
 
 def labelled_shipments(shipments: DataFrame, orphans: dict[str, DataFrame]) -> DataFrame:
@@ -52,11 +62,17 @@ def labelled_shipments(shipments: DataFrame, orphans: dict[str, DataFrame]) -> D
 
 
 def written_orphans(t: SupplyTables, ws: Workspace) -> dict[str, DataFrame]:
-    """The unknown ids per column, written first: their real (usually tiny)
-    size is then known when the fact table is planned, so it is joined by
-    broadcast without a shuffle when small and by sort-merge otherwise."""
-    return {col: ws.write(orphan_keys(t.shipments, t.read(table), col), f"orphan_{col}")
-            for col, table, _ in ID_CHECKS}
+    """The unknown ids per column, written first (one folder per column):
+    their real (usually tiny) size is then known when the fact table is
+    planned, so each is joined by broadcast without a shuffle when small and
+    by sort-merge otherwise."""
+    dims = {col: t.read(table) for col, table, _ in ID_CHECKS}
+    all_orphan_keys(t.shipments, dims).write.mode("errorifexists").partitionBy("col") \
+        .parquet(ws.path("orphan_ids"))
+    # with no orphans at all the folder holds no files; the schema still reads it
+    orphans = t.spark.read.schema("id string, col string").parquet(ws.path("orphan_ids"))
+    return {col: orphans.where(F.col("col") == col).select(F.col("id").alias(col))
+            for col, _, _ in ID_CHECKS}
 
 
 def run_ingest_shipments(t: SupplyTables, ws: Workspace) -> dict:

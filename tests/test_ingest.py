@@ -22,3 +22,18 @@ def test_ingest_counts_and_tables_agree(spark):
     assert {r: counts[r] for r in ingest.REASONS if counts[r]} == dict(by_reason)
     assert counts["valid"] + sum(by_reason.values()) == t.shipments.count()
     assert quarantine.where(F.col("reason").isNull()).count() == 0
+
+
+def test_ingest_without_orphans(spark):
+    from supplyline.sources.tables import PARTS, PROJECTS, SHIPMENTS, SUPPLIERS, SupplyTables
+
+    root = f"{spark.sparkContext.getCheckpointDir()}/no-orphans-{id(spark)}"
+    spark.createDataFrame([("S1", "a", 1, "x")], SUPPLIERS).write.parquet(f"{root}/suppliers.parquet")
+    spark.createDataFrame([("P1", "b", "red", 2, "y")], PARTS).write.parquet(f"{root}/parts.parquet")
+    spark.createDataFrame([("J1", "z")], PROJECTS).write.parquet(f"{root}/projects.parquet")
+    spark.createDataFrame([("S1    ", "P1", "J1  ", 5), ("S1", "P1", "J1", None)],
+                          SHIPMENTS).write.parquet(f"{root}/shipments.parquet")
+    ws = Workspace(spark, "ingest-clean")
+    counts = ingest.run_ingest_shipments(SupplyTables(spark, root), ws)
+    assert counts["valid"] == 2 and all(counts[r] == 0 for r in ingest.REASONS)
+    assert spark.read.parquet(ws.path("quarantine")).count() == 0
