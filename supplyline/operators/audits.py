@@ -8,6 +8,7 @@ added now?
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,3 +58,22 @@ def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str
     keys = parent.select(F.col(parent_col).alias("_parent_key")).distinct()
     return (child.where(F.col(child_col).isNotNull())
             .join(keys, F.col(child_col) == F.col("_parent_key"), "left_anti"))
+
+
+def orphan_keys_by_column(child: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """(col, id, rows): for each reference column of ``child`` named in
+    ``parents``, the non-null ids that no parent row holds, with how many
+    child rows carry each. Each parent is a one-column DataFrame of its keys
+    under the child column's name.
+
+    One scan of ``child``: every row becomes one (col, id) pair per column,
+    counted per task before the shuffle, so a hot id costs one row per task.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).alias("id"))
+                                for c in parents]))
+    ids = (child.select(pairs.alias("_p")).select("_p.*").where(F.col("id").isNotNull())
+           .groupBy("col", "id").agg(F.count(F.lit(1)).alias("rows")))
+    known = reduce(DataFrame.unionByName,
+                   [parent.select(F.lit(c).alias("col"), F.col(c).alias("id"))
+                    for c, parent in parents.items()])
+    return ids.join(known, ["col", "id"], "left_anti")

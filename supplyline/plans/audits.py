@@ -1,8 +1,8 @@
 """Data-quality audits of the supply tables.
 
-Foreign-key checks first reduce the fact table to its distinct ids (a
-partial aggregate, so a hot id costs one row per map task), compare those
-with the dimension keys, and only then touch shipment rows again through
+Foreign-key checks first reduce the fact table to its distinct ids of all
+three reference columns in one scan (a partial aggregate, so a hot id
+costs one row per map task), compare those with the dimension keys, and only then touch shipment rows again through
 the usually tiny set of orphan ids, which adaptive execution broadcasts
 when it measures small.
 """
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyline.operators.audits import (check_violations, not_null_violations,
-                                         primary_key_violations, repeated_values)
+                                         orphan_keys_by_column, primary_key_violations,
+                                         repeated_values)
 from supplyline.plans.common import SHIPMENTS_STRIPPED, tables
 from supplyline.sources.tables import SupplyTables
 
@@ -99,33 +100,39 @@ AUDIT_CHECK_RATING_SQL = "SELECT supplier_id, rating FROM suppliers WHERE NOT (r
 
 # --- audit_foreign_keys_shipments --------------------------------------------
 
-def orphan_ids(t: SupplyTables, column: str, table: str, key: str) -> DataFrame:
-    """Distinct non-null shipment ids of ``column`` with no row in ``table``,
-    and how many shipment rows carry each."""
-    ids = (t.shipments.where(F.col(column).isNotNull())
-           .groupBy(column).agg(F.count(F.lit(1)).alias("rows")))
-    known = t.read(table).select(F.col(key).alias(column))
-    return ids.join(known, column, "left_anti")
+def shipment_orphans(t: SupplyTables) -> DataFrame:
+    """(col, id, rows): shipment ids with no row in their dimension table,
+    and how many shipment rows carry each, from one scan of shipments."""
+    return orphan_keys_by_column(t.shipments, {col: t.read(table).select(F.col(key).alias(col))
+                                               for _, col, table, key in FOREIGN_KEYS})
 
 
 def audit_foreign_keys_shipments(spark: SparkSession, root: str) -> DataFrame:
     """Shipment rows whose supplier, part or project points at no row; one
     row per broken reference.
 
-    The orphan ids are written to the workspace first, so the shipment rows
-    are matched against a table of known (usually tiny) size: a broadcast
-    join without a shuffle of the fact table, or a sort-merge join when the
+    The orphan ids of all three columns are found in one scan and written
+    first (one folder per column), so the shipment rows are then matched in
+    one more scan against tables of known (usually tiny) size: broadcast
+    joins without a shuffle of the fact table, or sort-merge joins when the
     orphans turn out many.
     """
     from supplyline.session import Workspace
 
     t = tables(spark, root)
     ws = Workspace(spark, "audit_foreign_keys_shipments")
-    return _union([
-        t.shipments.join(ws.write(orphan_ids(t, col, table, key).select(col), f"orphan_{fk}"),
-                         col, "left_semi")
-        .select(F.lit(fk).alias("fk_name"), *SHIPMENT_KEY, "qty")
-        for fk, col, table, key in FOREIGN_KEYS])
+    shipment_orphans(t).select("id", "col").write.mode("errorifexists").partitionBy("col") \
+        .parquet(ws.path("orphan_ids"))
+    # with no orphans at all the folder holds no files; the schema still reads it
+    orphans = spark.read.schema("id string, col string").parquet(ws.path("orphan_ids"))
+    flagged = t.shipments
+    for fk, col, _, _ in FOREIGN_KEYS:
+        flagged = flagged.join(orphans.where(F.col("col") == col)
+                               .select(F.col("id").alias(col), F.lit(True).alias(f"_{fk}")),
+                               col, "left")
+    broken = F.array_compact(F.array(*[F.when(F.col(f"_{fk}"), F.lit(fk)) for fk, *_ in FOREIGN_KEYS]))
+    return (flagged.where(F.greatest(*[F.col(f"_{fk}").isNotNull() for fk, *_ in FOREIGN_KEYS]))
+            .select(F.explode(broken).alias("fk_name"), *SHIPMENT_KEY, "qty"))
 
 
 AUDIT_FOREIGN_KEYS_SHIPMENTS_SQL = f"""
@@ -164,8 +171,9 @@ def audit_supply_tables(spark: SparkSession, root: str) -> DataFrame:
         _named("supplier_city_not_null", t.suppliers.agg(
             F.count_if(F.col("city").isNull()).alias("violations"))),
     ]
-    for fk, col, table, key in FOREIGN_KEYS:
-        frames.append(_named(f"fk_{fk}", orphan_ids(t, col, table, key).agg(
+    orphans = shipment_orphans(t)
+    for fk, col, _, _ in FOREIGN_KEYS:
+        frames.append(_named(f"fk_{fk}", orphans.where(F.col("col") == col).agg(
             F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations"))))
     return _union(frames)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyline.functions.columns import div_trunc
+from supplyline.operators.audits import orphan_keys_by_column
 from supplyline.operators.keys import keys_with_collisions
 from supplyline.plans.common import SHIPMENTS_STRIPPED, observed, report, tables
 from supplyline.plans.workloads import validated_requests
@@ -29,22 +30,6 @@ ID_CHECKS = (("supplier_id", "suppliers", "_os"), ("part_id", "parts", "_op"),
              ("project_id", "projects", "_oj"))
 
 
-def all_orphan_keys(shipments: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """(col, id): for every id column of ``dims``, its distinct non-null ids
-    that the dimension lacks, from one scan of the fact table (each row
-    becomes one (col, id) pair per column, reduced per task before the
-    shuffle)."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).alias("id"))
-                                for c in dims]))
-    ids = (shipments.select(pairs.alias("_p")).select("_p.*")
-           .where(F.col("id").isNotNull()).distinct())
-    known = None
-    for c, dim in dims.items():
-        keys = dim.select(F.lit(c).alias("col"), F.col(c).alias("id"))
-        known = keys if known is None else known.unionByName(keys)
-    return ids.join(known, ["col", "id"], "left_anti")
-
-
 def labelled_shipments(shipments: DataFrame, orphans: dict[str, DataFrame]) -> DataFrame:
     """Shipment rows (ids stripped) with ``reason``: the first failed check
     or null when the row is valid. ``orphans`` maps each id column to its
@@ -66,8 +51,9 @@ def written_orphans(t: SupplyTables, ws: Workspace) -> dict[str, DataFrame]:
     their real (usually tiny) size is then known when the fact table is
     planned, so each is joined by broadcast without a shuffle when small and
     by sort-merge otherwise."""
-    dims = {col: t.read(table) for col, table, _ in ID_CHECKS}
-    all_orphan_keys(t.shipments, dims).write.mode("errorifexists").partitionBy("col") \
+    dims = {col: t.read(table).select(col) for col, table, _ in ID_CHECKS}
+    orphan_keys_by_column(t.shipments, dims).select("id", "col") \
+        .write.mode("errorifexists").partitionBy("col") \
         .parquet(ws.path("orphan_ids"))
     # with no orphans at all the folder holds no files; the schema still reads it
     orphans = t.spark.read.schema("id string, col string").parquet(ws.path("orphan_ids"))

@@ -1,4 +1,5 @@
-"""The shipment ingest: the two written tables and the counts it reports."""
+"""The shipment ingest (the two written tables and the counts it reports)
+and the foreign-key audit, also on tables without any orphan."""
 
 from collections import Counter
 
@@ -24,16 +25,29 @@ def test_ingest_counts_and_tables_agree(spark):
     assert quarantine.where(F.col("reason").isNull()).count() == 0
 
 
-def test_ingest_without_orphans(spark):
-    from supplyline.sources.tables import PARTS, PROJECTS, SHIPMENTS, SUPPLIERS, SupplyTables
+def clean_tables(spark) -> str:
+    """Made-up tables where every shipment id exists (padding aside)."""
+    from supplyline.sources.tables import PARTS, PROJECTS, SHIPMENTS, SUPPLIERS
 
-    root = f"{spark.sparkContext.getCheckpointDir()}/no-orphans-{id(spark)}"
+    root = f"{spark.sparkContext.getCheckpointDir()}/no-orphans-{Workspace(spark, 'x').root[-8:]}"
     spark.createDataFrame([("S1", "a", 1, "x")], SUPPLIERS).write.parquet(f"{root}/suppliers.parquet")
     spark.createDataFrame([("P1", "b", "red", 2, "y")], PARTS).write.parquet(f"{root}/parts.parquet")
     spark.createDataFrame([("J1", "z")], PROJECTS).write.parquet(f"{root}/projects.parquet")
     spark.createDataFrame([("S1    ", "P1", "J1  ", 5), ("S1", "P1", "J1", None)],
                           SHIPMENTS).write.parquet(f"{root}/shipments.parquet")
+    return root
+
+
+def test_ingest_without_orphans(spark):
+    from supplyline.sources.tables import SupplyTables
+
     ws = Workspace(spark, "ingest-clean")
-    counts = ingest.run_ingest_shipments(SupplyTables(spark, root), ws)
+    counts = ingest.run_ingest_shipments(SupplyTables(spark, clean_tables(spark)), ws)
     assert counts["valid"] == 2 and all(counts[r] == 0 for r in ingest.REASONS)
     assert spark.read.parquet(ws.path("quarantine")).count() == 0
+
+
+def test_foreign_key_audit_without_orphans(spark):
+    from supplyline.plans.audits import audit_foreign_keys_shipments
+
+    assert audit_foreign_keys_shipments(spark, clean_tables(spark)).count() == 0
