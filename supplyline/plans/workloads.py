@@ -185,10 +185,10 @@ def suppliers_of_small_projects(spark: SparkSession, root: str, max_parts: int =
            .select("project_id", F.lit(True).alias("_big")))
     pairs = (t.shipments.where(F.col("supplier_id").isNotNull())
              .select("supplier_id", "project_id").distinct())
-    verdict = (pairs.join(big, "project_id", "left")
+    ships_to_big = (pairs.join(big, "project_id", "left")
                .groupBy("supplier_id")
                .agg(F.max(F.coalesce("_big", F.lit(False))).alias("_any_big")))
-    return t.suppliers.join(verdict.where(~F.col("_any_big")), "supplier_id", "left_semi")
+    return t.suppliers.join(ships_to_big.where(~F.col("_any_big")), "supplier_id", "left_semi")
 
 
 SUPPLIERS_OF_SMALL_PROJECTS_SQL = f"""

@@ -238,9 +238,9 @@ def small_project_suppliers_table(spark: SparkSession, suppliers: DataFrame, pro
     sp = spark.read.schema(SUPPLIER_PROJECTS_LOG).parquet(supplier_projects)
     big = (project_sizes(pp).where(F.col("parts") > max_parts)
            .select("project_id", F.lit(True).alias("_big")))
-    verdict = (sp.join(big, "project_id", "left").groupBy("supplier_id")
+    ships_to_big = (sp.join(big, "project_id", "left").groupBy("supplier_id")
                .agg(F.max(F.coalesce("_big", F.lit(False))).alias("_any_big")))
-    return suppliers.join(verdict.where(~F.col("_any_big")), "supplier_id", "left_semi")
+    return suppliers.join(ships_to_big.where(~F.col("_any_big")), "supplier_id", "left_semi")
 
 
 def small_project_suppliers_stream(spark: SparkSession, root: str, max_parts: int = 3) -> DataFrame:
