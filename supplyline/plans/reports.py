@@ -20,6 +20,7 @@ SHARE = 1e-4
 from supplyline.plans.common import SHIPMENTS_STRIPPED, tables
 from supplyline.plans.workloads import (lightest_first, part_peaks, project_sizes,
                                         shipment_loads_of, supplier_activity)
+from supplyline.session import Workspace
 
 
 def _n() -> F.Column:
@@ -429,9 +430,15 @@ def lightest_part_per_city(spark: SparkSession, root: str) -> DataFrame:
                   .select("city", "part_id").distinct()
                   .join(t.parts.select("part_id", "weight"), "part_id"))
     counts = city_parts.groupBy("city").agg(_n().alias("candidates"))
-    chosen = top_k_per_group(city_parts, ["city"], lightest_first(), 1)
-    rows = t.shipments.groupBy("part_id").agg(_n().alias("shipments_of_part"))
-    return (chosen.join(counts, "city").join(rows, "part_id", "left")
+    # One chosen part per city, written first so that the planner sees its
+    # true size: the fact table is then filtered in place by a broadcast
+    # semi join, and only the chosen parts' rows are counted.
+    chosen = Workspace(spark, "lightest_part_per_city").write(
+        top_k_per_group(city_parts, ["city"], lightest_first(), 1)
+        .join(counts, "city"), "chosen")
+    rows = (t.shipments.join(chosen.select("part_id"), "part_id", "left_semi")
+            .groupBy("part_id").agg(_n().alias("shipments_of_part")))
+    return (chosen.join(rows, "part_id", "left")
             .select("city", "part_id", "weight", "candidates", _zero("shipments_of_part")))
 
 
