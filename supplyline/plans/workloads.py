@@ -32,9 +32,13 @@ def count_parts_in_load_band(spark: SparkSession, root: str, low: int = 5000,
     """Distinct parts shipped to projects having one shipment whose load is in
     ``[low, high]``; every part of such a project counts, whatever its load."""
     t = tables(spark, root)
-    qualifying = (shipment_loads_of(t.shipments, t.parts)
-                  .where(F.col("load").between(low, high) & F.col("project_id").isNotNull())
-                  .select("project_id").distinct())
+    # The qualifying project ids are written first so that the planner sees
+    # their true size: when small they are broadcast and the fact table is
+    # filtered where it lies, instead of being shuffled by project id.
+    qualifying = Workspace(spark, "count_parts_in_load_band").write(
+        shipment_loads_of(t.shipments, t.parts)
+        .where(F.col("load").between(low, high) & F.col("project_id").isNotNull())
+        .select("project_id").distinct(), "qualifying_projects")
     return (t.shipments.join(qualifying, "project_id", "left_semi")
             .agg(F.count_distinct("part_id").alias("part_count")))
 
