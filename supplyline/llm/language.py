@@ -173,7 +173,7 @@ def calibrate(model: Model, entropies: np.ndarray, n_letters: np.ndarray, truth:
     """Set the usual entropies, the limit for rejection and the sharpness from labelled texts."""
     own = entropies[np.arange(len(truth)), truth]
     model.usual = np.array([own[truth == i].mean() if (truth == i).any() else own.mean() for i in range(len(model.languages))])
-    model.strange = 2 * max(1.0, float(np.max(model.excess(own, truth, n_letters), initial=0)))
+    model.strange = 2 * max(5.0, float(np.max(model.excess(own, truth, n_letters), initial=0)))
 
     def loss(sharpness: float) -> float:
         scaled = -sharpness * (entropies - own[:, None])

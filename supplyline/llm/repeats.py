@@ -27,7 +27,11 @@ class Repeats:
 
 def repeats(hashes: DataFrame) -> Repeats:
     """From rows (hash, n): the hashes whose n add up to more than one."""
-    twice = hashes.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
+    return filter_of(hashes.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1"))
+
+
+def filter_of(twice: DataFrame) -> Repeats:
+    """From the ``hash`` of each repeated one."""
     bits = [F.shiftrightunsigned("hash", shift).bitwiseAND((1 << BITS) - 1) for shift in (64 - BITS, 18, 0)]
     # Spark's bitmaps count from 1
     maps = (twice.select(F.explode(F.array(*bits)).alias("bit")).select((F.col("bit") + 1).alias("bit"))
