@@ -27,6 +27,7 @@ WORDS = 4  # in an n-gram
 PERCENT = 85  # of the union that two linked sets share at least
 COMMON = 32  # sets that an n-gram occurs in from which it counts as common
 MOST_COMMON = 1 << 20  # common n-grams whose exact counts order the index; others follow their hashes
+BITS = 512
 LOW = np.uint64((1 << 40) - 1)
 
 
@@ -97,8 +98,10 @@ def repeated_grams(texts: DataFrame, n: int, parts: int) -> DataFrame:
 
 
 def index_sets(texts: DataFrame, n: int, percent: int, parts: int, known: Repeats, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Per text: id, size, same (hash of the whole set), tokens and places to index, grams.
+    """Per text: id, size, same (hash of the whole set), tokens and places to index, grams, odd.
 
+    ``odd`` has a bit for each of BITS classes of n-grams: whether the set holds
+    an odd number of them. Each n-gram that only one of two sets has flips one bit.
     A text with nothing to index can't be linked; its grams are left out.
     """
     sent = texts.sparkSession.sparkContext.broadcast((known, *common))
@@ -119,25 +122,28 @@ def index_sets(texts: DataFrame, n: int, percent: int, parts: int, known: Repeat
                 alone = int((rank[a:b] == 0).sum())
                 same = int(range_hashes(grams[a:b], WORD_BASE, np.array([0]), np.array([size]))[0].view(np.int64)) if size else 0
                 if alone >= prefix:
-                    rows.append((size, same, [], [], None))
+                    rows.append((size, same, [], [], None, None))
                     continue
                 order = np.lexsort((tokens[a:b], rank[a:b]))[alone:prefix]
-                rows.append((size, same, tokens[a:b][order].view(np.int64), np.arange(alone, prefix, dtype=np.int32), grams[a:b].tobytes()))
-            size, same, index, places, kept = zip(*rows)
+                odd = np.packbits(np.bincount((grams[a:b] % np.uint64(BITS)).astype(np.int64), minlength=BITS) % 2 == 1).view(np.int64)
+                rows.append((size, same, tokens[a:b][order].view(np.int64), np.arange(alone, prefix, dtype=np.int32), grams[a:b].tobytes(), odd))
+            size, same, index, places, kept, odd = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(size, pa.int64()), pa.array(same, pa.int64()), pa.array(index, pa.list_(pa.int64())),
-                 pa.array(places, pa.list_(pa.int32())), pa.array(kept, pa.binary())], ["id", "size", "same", "tokens", "places", "grams"])
+                 pa.array(places, pa.list_(pa.int32())), pa.array(kept, pa.binary()), pa.array(odd, pa.list_(pa.int64()))],
+                ["id", "size", "same", "tokens", "places", "grams", "odd"])
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.select("id", "text").mapInArrow(
-        run, f"id {kind}, size long, same long, tokens array<long>, places array<int>, grams binary")
+        run, f"id {kind}, size long, same long, tokens array<long>, places array<int>, grams binary, odd array<long>")
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and positions of a shared n-gram leave room for enough shared n-grams."""
+    """Whether two sets that share an n-gram can be alike, by its positions and by their odd bits."""
     size_a, size_b, at_a, at_b = (F.col(f"{x}.{c}") for c in ("size", "place") for x in (a, b))
-    most = F.least(at_a, at_b) + 1 + F.least(size_a - at_a, size_b - at_b) - 1
-    return (100 + percent) * most >= percent * (size_a + size_b)
+    most = F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b)  # shared n-grams
+    apart = sum(F.bit_count(F.col(f"{a}.odd")[i].bitwiseXOR(F.col(f"{b}.odd")[i])) for i in range(BITS // 64))
+    return ((100 + percent) * most >= percent * (size_a + size_b)) & ((100 + percent) * apart <= (100 - percent) * (size_a + size_b))
 
 
 def linked(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
@@ -173,11 +179,13 @@ def similar_sets(texts: DataFrame, work: Workspace, n: int = WORDS, percent: int
     classes = work.write(sets.where("size > 0 and id is not null").groupBy("same", "size").agg(F.min("id").alias("first")), "classes")
     first = sets.where("grams is not null").join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     band = F.floor(F.log(F.col("size").cast("double")) / math.log(100 / percent)).alias("band")
-    lists = work.write(first.select("id", "size", band, F.explode(F.arrays_zip("tokens", "places")).alias("x"))
-                       .select("id", "size", "band", F.col("x.tokens").alias("token"), F.col("x.places").alias("place")), "lists")
+    lists = work.write(first.select("id", "size", band, F.col("places")[0].alias("alone"), F.explode(F.arrays_zip("tokens", "places")).alias("x"))
+                       .select("id", "size", "band", "alone", F.col("x.tokens").alias("token"), F.col("x.places").alias("place")), "lists")
 
-    # each set is compared with the set that leads most of its lists
-    leaders = lists.groupBy("token").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("token", "leader")
+    # Each set is compared with the set that leads most of its lists. The one with
+    # the fewest n-grams of its own leads: of many edited copies, that is the original.
+    leaders = (lists.groupBy("token").agg(F.min(F.struct("alone", "id")).alias("best"), F.count("*").alias("sets"))
+               .where("sets > 1").select("token", F.col("best.id").alias("leader")))
     chosen = (lists.join(leaders, "token").where("id <> leader").groupBy("id", "leader").count()
               .groupBy("id").agg(F.max(F.struct("count", (-F.col("leader")).alias("minus"))).alias("best")))
     pairs = chosen.select(F.col("id").alias("a"), (-F.col("best.minus")).alias("b"))
@@ -187,7 +195,7 @@ def similar_sets(texts: DataFrame, work: Workspace, n: int = WORDS, percent: int
     # lists that hold several groups: compare sets of different groups, in blocks of like size
     lists = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = lists.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
-    lists = work.write(lists.join(mixed, "token", "left_semi"), "mixed_lists")
+    lists = work.write(lists.join(mixed, "token", "left_semi").join(first.select("id", "odd"), "id"), "mixed_lists")
     near = lists.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
     more = (lists.alias("x").join(near.alias("y"), ["token", "band"])
             .where((F.col("x.root") != F.col("y.root")) & may_link("x", "y", percent))
