@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyline.functions.columns import hex_key
 from supplyline.session import Workspace
 
+FULL_HASH = 32  # hexadecimal digits
+
 
 def keys_with_collisions(requests: DataFrame, existing: DataFrame, key_col: str = "supplier_id",
                          prefix: str = "S", digits: int = 4) -> DataFrame:
@@ -25,35 +29,27 @@ def keys_with_collisions(requests: DataFrame, existing: DataFrame, key_col: str
 
 def assign_unique_keys(spark: SparkSession, requests: DataFrame, existing: DataFrame,
                        ws: Workspace, key_col: str = "supplier_id", prefix: str = "S",
-                       digits: int = 5, max_rounds: int = 16) -> DataFrame:
+                       digits: int = 5) -> DataFrame:
     """A key per request, unique against ``existing`` and within the batch.
 
-    Every request starts at its hash key. Each round, a clash is settled in
-    favour of the key assigned in the earliest round (then the lowest
-    request id); the losers re-hash with the next attempt number. Settled
-    keys never move, so the loop ends; after half the rounds a key gains a
-    digit. Each round is written to the workspace to keep lineage short.
+    Keys are hashes cut to ``digits``, or to more when the ids in use would
+    fill over half of those. Of requests that hash to the same free key, the
+    lowest request id gets it; only the others are hashed again and written
+    again. Every fourth attempt adds a digit, up to the whole hash, so no
+    number of requests runs out of keys.
     """
-    taken = existing.select(F.col(key_col).alias("_k")).distinct().withColumn("_taken", F.lit(True))
-    keys = requests.select("request_id").withColumns({
-        "_attempt": F.lit(0), "_round": F.lit(0), "_digits": F.lit(digits)})
-    keys = keys.withColumn(key_col, hex_key("request_id", prefix, digits, "_attempt"))
-    for rnd in range(1, max_rounds + 1):
-        ranked = (keys.join(taken, F.col(key_col) == F.col("_k"), "left")
-                  .withColumn("_rank", F.row_number().over(
-                      Window.partitionBy(key_col).orderBy("_round", "request_id"))))
-        bad_cond = F.col("_taken").isNotNull() | (F.col("_rank") > 1)
-        ranked = ws.write(ranked.withColumn("_bad", bad_cond).drop("_k", "_taken", "_rank"),
-                          f"keys_round_{rnd}")
-        if ranked.where("_bad").isEmpty():
-            return ranked.select("request_id", key_col)
-        width = digits + (1 if rnd > max_rounds // 2 else 0)
-        moved = (ranked.where("_bad")
-                 .withColumns({"_attempt": F.col("_attempt") + 1, "_round": F.lit(rnd),
-                               "_digits": F.lit(width)}))
-        moved = moved.withColumn(key_col, F.concat(
-            F.lit(prefix), F.upper(F.substring(F.md5(F.concat(
-                F.col("request_id").cast("string"), F.lit("#"), F.col("_attempt").cast("string"))),
-                1, width))))
-        keys = ranked.where(~F.col("_bad")).unionByName(moved).drop("_bad")
-    raise RuntimeError("could not make unique keys; widen the key")
+    in_use = existing.select(key_col).distinct()
+    n_keys = in_use.count() + requests.count()
+    while n_keys > 16 ** digits // 2 and digits < FULL_HASH:
+        digits += 1
+    waiting, settled, attempt = requests.select("request_id").distinct(), [], 0
+    while True:
+        width = min(FULL_HASH, digits + attempt // 4)
+        tried = waiting.withColumn(key_col, hex_key("request_id", prefix, width, F.lit(attempt)))
+        taken = reduce(DataFrame.union, [in_use, *(s.select(key_col) for s in settled)])
+        first = tried.join(taken, key_col, "left_anti").groupBy(key_col).agg(F.min("request_id").alias("request_id"))
+        settled.append(ws.write(first.select("request_id", key_col), f"keys_{attempt}"))
+        waiting = ws.write(waiting.join(settled[-1], "request_id", "left_anti"), f"waiting_{attempt}")
+        if waiting.isEmpty():
+            return reduce(DataFrame.union, settled)
+        attempt += 1

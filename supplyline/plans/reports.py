@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 
 from supplyline.functions.columns import div_trunc, load, norm_city
 from supplyline.operators.relational import find_duplicates, page, top_k, top_k_per_group
-from supplyline.operators.skew import hot_keys, salted_join
 
-# Keys holding at least this share of shipment rows are spread over several tasks.
-SHARE = 1e-4
 from supplyline.plans.common import SHIPMENTS_STRIPPED, tables
 from supplyline.plans.workloads import (lightest_first, part_peaks, project_sizes,
                                         shipment_loads_of, supplier_activity)
@@ -205,7 +202,7 @@ def part_totals_excluding_supplier(spark: SparkSession, root: str,
                                    excluded: str = "S1") -> DataFrame:
     """Total qty per part over rows from every supplier but ``excluded``."""
     sh = tables(spark, root).shipments
-    return (sh.where(F.col("supplier_id") != excluded)
+    return (sh.where(F.col("supplier_id") != excluded.rstrip(" "))
             .groupBy("part_id").agg(F.sum("qty").cast("bigint").alias("total_qty")))
 
 
@@ -580,15 +577,15 @@ def shipment_loads(spark: SparkSession, root: str) -> DataFrame:
     """Every shipment with all three ids known, enriched with its dimensions
     and load (the fact table joined to its three dimensions).
 
-    Each join is salted on its hot keys (the busiest supplier alone holds a
-    tenth of the rows), so no task receives a whole hot key.
+    These are plain joins: adaptive execution splits the partitions of the
+    busiest ids.
     """
     t = tables(spark, root)
     out = t.shipments
     for key, dim in (("supplier_id", t.suppliers.select("supplier_id", F.col("city").alias("supplier_city"))),
                      ("part_id", t.parts.select("part_id", F.col("weight").alias("part_weight"))),
                      ("project_id", t.projects.select("project_id", F.col("city").alias("project_city")))):
-        out = salted_join(out, dim, key, hot=hot_keys(t.shipments, key, SHARE))
+        out = out.join(dim, key)
     return out.select("supplier_id", "part_id", "project_id", "qty", "supplier_city", "part_weight",
                       "project_city", load("part_weight", "qty").alias("load"))
 
@@ -607,14 +604,13 @@ JOIN parts p ON p.part_id = s.part_id JOIN projects j ON j.project_id = s.projec
 def projects_with_shipments(spark: SparkSession, root: str) -> DataFrame:
     """Each project with each of its shipments; projects without any once.
 
-    Written as matched pairs plus unmatched projects: the pairs come from a
-    salted inner join (a hot project's rows are spread over several tasks,
-    which a plain outer join keeping the project side cannot do), the
+    Written as matched pairs plus unmatched projects: the pairs come from an
+    inner join (whose hot partitions adaptive execution splits, which it
+    cannot do for an outer join that keeps the project side), the
     unmatched projects from an anti join with the distinct shipment keys.
     """
     t = tables(spark, root)
-    pairs = salted_join(t.shipments.select("project_id", "supplier_id", "part_id", "qty"),
-                        t.projects, "project_id")
+    pairs = t.shipments.select("project_id", "supplier_id", "part_id", "qty").join(t.projects, "project_id")
     used = t.shipments.where(F.col("project_id").isNotNull()).select("project_id").distinct()
     idle = (t.projects.join(used, "project_id", "left_anti")
             .select("project_id", "city", F.lit(None).cast("string").alias("supplier_id"),

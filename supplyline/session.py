@@ -9,7 +9,6 @@ only created when the session names none and runs in local mode.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 
@@ -80,8 +79,6 @@ class Workspace:
         base = root or shared_dir(spark)
         self.spark = spark
         self.root = f"{base}/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
-        if "://" not in self.root or self.root.startswith("file:"):
-            os.makedirs(self.root.removeprefix("file:"), exist_ok=True)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

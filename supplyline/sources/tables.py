@@ -153,6 +153,7 @@ class SupplyTables:
         whose min/max rule it out are skipped), and the exact comparison on
         the stripped id runs after it.
         """
+        value = value.rstrip(" ")
         raw = self.shipments_raw.where(F.col(col).startswith(value))
         return conform_ids(raw).where(F.col(col) == value)
 

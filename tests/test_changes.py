@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplyline.operators.keys import assign_unique_keys
-from supplyline.operators.mutations import apply_changes, delete_where, insert_by_name, update_where
+from supplyline.operators.mutations import (apply_changes, change_column_type, delete_where, insert_by_name,
+                                             out_of_range, update_where)
 from supplyline.plans import changes, reports, workloads
 from supplyline.session import Workspace
-from supplyline.sources.sinks import IntegerOverflow
+from supplyline.sources.sinks import IntegerOverflow, save_as_new_table
 from supplyline.sources.tables import SUPPLIERS
 from tests.fixture import PARTS, SUPPLIERS as SUPPLIER_ROWS, write_tables
 from tests.oracle import data_dir
@@ -90,9 +91,29 @@ def test_schema_change_errors(spark, root):
     assert changes.add_supplier_column(spark, root).columns[-1] == "phone"
 
 
-def test_part_totals_refused_on_overflow_leave_target_as_it_was(spark):
-    out = changes.insert_part_totals(spark, data_dir("sf0.01"))
-    assert out.count() == 0 and dict(out.dtypes)["total_qty"] == "smallint"
+def test_part_totals_that_overflow_fail_and_leave_the_target_as_it_was(spark, tmp_path):
+    save_as_new_table(spark.createDataFrame([("P0", 1)], "part_id string, total_qty smallint"), "small_totals", str(tmp_path / "t"))
+    with pytest.raises(IntegerOverflow):
+        changes.insert_part_totals(spark, data_dir("sf0.01"), "small_totals")
+    assert [tuple(r) for r in spark.table("small_totals").collect()] == [("P0", 1)]
+
+
+def test_wide_part_totals_are_appended(spark, root):
+    out = changes.append_part_totals(spark, root)
+    assert {r.part_id: r.total_qty for r in out.collect()}["P1"] == 999 and dict(out.dtypes)["total_qty"] == "bigint"
+
+
+@pytest.mark.parametrize("dtype", ["double", "decimal(10,2)", "bigint"])
+def test_weights_change_to_any_numeric_type(spark, root, dtype):
+    out = changes.change_weight_type(spark, root, dtype)
+    assert dict(out.dtypes)["weight"] == dtype and {r.part_id: r.weight for r in out.collect()}["P1"] == 10
+
+
+def test_fractions_are_rounded_and_checked(spark):
+    df = spark.createDataFrame([(1.5,), (-2.5,), (2.4,), (None,)], "w double")
+    assert [r.w for r in change_column_type(df, "w", "int").collect()] == [2, -3, 2, None]
+    wide = spark.createDataFrame([(32767.4,), (32767.6,), (None,)], "w double")
+    assert wide.agg(out_of_range(wide, "w", "smallint")).first()[0] == 1
 
 
 def test_part_totals_that_fit_are_appended_with_target_types(spark, root):
@@ -108,9 +129,8 @@ def test_saving_over_an_existing_table_fails(spark, root):
 
 
 def test_keys_stay_unique_in_a_tiny_key_space(spark):
-    reqs = spark.createDataFrame([(i,) for i in range(40)], "request_id bigint")
+    reqs = spark.createDataFrame([(i,) for i in range(400)], "request_id bigint")
     existing = spark.createDataFrame([("S0",), ("S1",), ("SA",)], "supplier_id string")
-    keys = assign_unique_keys(spark, reqs, existing, Workspace(spark, "keys-test"), digits=1,
-                              max_rounds=40).collect()
-    ids = [k.supplier_id for k in keys]
-    assert len(ids) == 40 and len(set(ids)) == 40 and not set(ids) & {"S0", "S1", "SA"}
+    keys = assign_unique_keys(spark, reqs, existing, Workspace(spark, "keys-test"), digits=1).collect()
+    ids = {k.supplier_id for k in keys}
+    assert len(keys) == len(ids) == 400 and not ids & {"S0", "S1", "SA"} and max(map(len, ids)) <= 5

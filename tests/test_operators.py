@@ -83,23 +83,6 @@ def test_top_k_per_group_with_a_hot_group(spark):
     assert len([r for r in got if r.g == "cold"]) == 2
 
 
-def test_salted_join_equals_plain_join_with_a_hot_key(spark):
-    from supplyline.operators.skew import salted_join
-    fact = spark.createDataFrame([("hot", i) for i in range(400)] + [("a", 1), ("b", 2), (None, 3),
-                                                                      ("zz", 4)], "k string, v int")
-    dim = spark.createDataFrame([("hot", "H"), ("a", "A"), ("b", "B")], "k string, d string")
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        for how in ("inner", "left"):
-            out = salted_join(fact, dim, "k", how, share=0.1, spread=8)
-            assert "_salt" in out._jdf.queryExecution().executedPlan().toString()
-            key = lambda r: (str(r.k), r.v, str(r.d))
-            assert sorted(out.collect(), key=key) == sorted(fact.join(dim, "k", how).collect(), key=key)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-
-
 def test_range_predicates_cover_every_row_once():
     from supplyline.sources.jdbc import range_predicates
     from tests.oracle import data_dir, duck
