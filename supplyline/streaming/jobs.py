@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from supplyline.functions.columns import strip_id
 from supplyline.plans.common import SHIPMENTS_STRIPPED
 from supplyline.plans.ingest import APPLY_SUPPLIER_CHANGES_SQL, CHANGE_OPS, merged_suppliers
-from supplyline.plans.workloads import SUPPLIERS_OF_SMALL_PROJECTS_SQL, project_sizes
+from supplyline.plans.workloads import project_sizes
 from supplyline.session import Workspace
 from supplyline.sources.tables import SupplyTables, conform_ids
 from supplyline.streaming.sinks import (batch_folder_writer, latest_rows, read_batches,
@@ -255,4 +255,3 @@ def small_project_suppliers_stream(spark: SparkSession, root: str, max_parts: in
 
 
 # The stream's final set equals the batch answer over all shipments.
-SMALL_PROJECT_SUPPLIERS_STREAM_SQL = SUPPLIERS_OF_SMALL_PROJECTS_SQL

@@ -6,6 +6,7 @@ import shutil
 
 import pytest
 
+from supplyline.plans import workloads
 from supplyline.streaming import jobs
 from supplyline.streaming.sinks import run_to_end
 from tests.oracle import assert_same, data_dir
@@ -81,7 +82,8 @@ def test_small_project_suppliers_can_leave_the_set(spark, staged):
         run_to_end(q)
     from supplyline.sources.tables import read_table
     got = jobs.small_project_suppliers_table(spark, read_table(spark, root, "suppliers"), pp, sp)
-    assert_same(got, jobs.SMALL_PROJECT_SUPPLIERS_STREAM_SQL, data_dir("odd"))
+    batch = workloads.suppliers_of_small_projects(spark, data_dir("odd"))
+    assert got.columns == batch.columns and sorted(got.collect()) == sorted(batch.collect())
 
 
 def test_change_log_stream_across_a_restart(spark, tmp_path):
