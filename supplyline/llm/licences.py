@@ -24,8 +24,18 @@ NOTICES = (
 )
 SIMILAR = 0.8
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)(\.[a-z]+)?$"
-# A notice: what stands around one of these words in its line, up to the ends of the sentences beside it.
-NOTICE = r"(?i)([^\n.!?]{0,300}\b(?:licen[sc]ed?|permission is hereby|redistribution and use)\b[^\n]{0,120})"
+WORDING = r"\b(?:licen[sc]ed?|permission is hereby|redistribution and use)\b"
+# A notice: a sentence with one of these words, and what follows in its line. Matches start only where
+# a sentence or the rest after a notice does, so long texts are read once.
+NOTICE = rf"(?i)(?:\G|(?<![^\n.!?]))([^\n.!?]*?{WORDING}[^\n]{{0,120}})"
+BEFORE = 300  # characters before those words that count, at most
+
+
+def notices_in(text: str) -> Column:
+    """The distinct notices in a text."""
+    start = lambda x: F.greatest(F.regexp_instr(x, F.lit(f"(?i){WORDING}")) - BEFORE, F.lit(1))
+    found = F.regexp_extract_all(text, F.lit(NOTICE), F.lit(1))
+    return F.array_distinct(F.transform(found, lambda x: F.substr(x, start(x))))
 
 
 def terms(text: Column) -> Column:
@@ -50,7 +60,7 @@ def best_notices(files: DataFrame, notices=NOTICES, similar: float = SIMILAR) ->
     known = words.join(weight, "term")
     norms = known.groupBy("notice", "licence").agg(F.sqrt(F.sum("weight")).alias("norm"))
 
-    found = (files.select("path", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(NOTICE), F.lit(1)))).alias("words"))
+    found = (files.select("path", F.explode(notices_in("text")).alias("words"))
              .select(F.xxhash64("words").alias("at"), "path", F.explode(F.array_distinct(terms(F.col("words")))).alias("term"))
              .join(F.broadcast(weight), "term"))
     lengths = found.groupBy("path", "at").agg(F.sqrt(F.sum("weight")).alias("length"))
