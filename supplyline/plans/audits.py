@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyline.operators.audits import (check_violations, not_null_violations,
@@ -158,6 +158,12 @@ def _named(name: str, counts: DataFrame) -> DataFrame:
     return counts.select(F.lit(name).alias("constraint_name"), "violations")
 
 
+def _counts(df: DataFrame, **violations: Column) -> DataFrame:
+    """One row per named aggregate, all from one pass over ``df``."""
+    row = df.agg(*[v.cast("bigint").alias(name) for name, v in violations.items()])
+    return row.unpivot([], list(violations), "constraint_name", "violations")
+
+
 def audit_supply_tables(spark: SparkSession, root: str) -> DataFrame:
     """Violations per named constraint, zero included."""
     t = tables(spark, root)
@@ -166,15 +172,12 @@ def audit_supply_tables(spark: SparkSession, root: str) -> DataFrame:
         _named("parts_pk", _pk_violations(t.parts, ["part_id"])),
         _named("projects_pk", _pk_violations(t.projects, ["project_id"])),
         _named("shipments_pk", _pk_violations(t.shipments, SHIPMENT_KEY)),
-        _named("rating_positive", t.suppliers.agg(
-            F.count_if(F.col("rating") <= 0).alias("violations"))),
-        _named("supplier_city_not_null", t.suppliers.agg(
-            F.count_if(F.col("city").isNull()).alias("violations"))),
+        _counts(t.suppliers, rating_positive=F.count_if(F.col("rating") <= 0),
+                supplier_city_not_null=F.count_if(F.col("city").isNull())),
+        _counts(shipment_orphans(t), **{
+            f"fk_{fk}": F.coalesce(F.sum(F.when(F.col("col") == col, F.col("rows"))), F.lit(0))
+            for fk, col, _, _ in FOREIGN_KEYS}),
     ]
-    orphans = shipment_orphans(t)
-    for fk, col, _, _ in FOREIGN_KEYS:
-        frames.append(_named(f"fk_{fk}", orphans.where(F.col("col") == col).agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations"))))
     return _union(frames)
 
 

@@ -383,22 +383,27 @@ GROUP BY su.supplier_id, t.threshold
 # --- load_band_sweep ---------------------------------------------------------
 
 def load_band_sweep(spark: SparkSession, root: str, width: int = 1000, bands: int = 20) -> DataFrame:
-    """The load-band part count for bands [width*i, width*i + width-1], i < bands."""
+    """The load-band part count for bands [width*i, width*i + width-1], i < bands.
+
+    One flag per band and project, then per band and part, so that each
+    (project, part) pair is joined once, whatever the number of bands.
+    """
     t = tables(spark, root)
-    loads = shipment_loads_of(t.shipments, t.parts).where(F.col("project_id").isNotNull())
-    qualifying = (loads.where(F.col("load").between(0, width * bands - 1))
-                  .select(div_trunc("load", width).alias("band"), "project_id").distinct())
+    names = [f"_band{i}" for i in range(bands)]
+    loads = (shipment_loads_of(t.shipments, t.parts)
+             .where(F.col("project_id").isNotNull() & F.col("load").between(0, width * bands - 1))
+             .select("project_id", div_trunc("load", width).alias("band")))
+    projects = loads.groupBy("project_id").agg(*[F.bool_or(F.col("band") == i).alias(c) for i, c in enumerate(names)])
     project_parts = (t.shipments.where(F.col("project_id").isNotNull() & F.col("part_id").isNotNull())
                      .select("project_id", "part_id").distinct())
-    per_band = (qualifying.groupBy("band").agg(_n().alias("projects"))
-                .join(qualifying.join(project_parts, "project_id")
-                      .groupBy("band").agg(F.count_distinct("part_id").alias("part_count")),
-                      "band", "left"))
-    all_bands = spark.range(bands).withColumnRenamed("id", "band")
-    return (all_bands.join(F.broadcast(per_band), "band", "left")
-            .select((F.col("band") * width).alias("low"),
-                    (F.col("band") * width + (width - 1)).alias("high"),
-                    _zero("projects"), _zero("part_count")))
+    parts = (project_parts.join(projects, "project_id")
+             .groupBy("part_id").agg(*[F.bool_or(c).alias(c) for c in names]))
+    per_band = lambda df, name: df.agg(F.array(*[F.count_if(c) for c in names]).alias(name))
+    return (per_band(projects, "projects").crossJoin(per_band(parts, "part_count"))
+            .select(F.posexplode(F.arrays_zip("projects", "part_count")).alias("i", "_n"))
+            .select((F.col("i").cast("bigint") * width).alias("low"),
+                    (F.col("i").cast("bigint") * width + (width - 1)).alias("high"),
+                    "_n.projects", "_n.part_count"))
 
 
 LOAD_BAND_SWEEP_SQL = f"""
@@ -426,13 +431,13 @@ def lightest_part_per_city(spark: SparkSession, root: str) -> DataFrame:
                   .join(t.projects.where(F.col("city").isNotNull()), "project_id")
                   .select("city", "part_id").distinct()
                   .join(t.parts.select("part_id", "weight"), "part_id"))
-    counts = city_parts.groupBy("city").agg(_n().alias("candidates"))
+    lightest = F.min(F.struct(F.col("weight").isNull().alias("unweighed"), "weight", "part_id"))
     # One chosen part per city, written first so that the planner sees its
     # true size: the fact table is then filtered in place by a broadcast
     # semi join, and only the chosen parts' rows are counted.
     chosen = Workspace(spark, "lightest_part_per_city").write(
-        top_k_per_group(city_parts, ["city"], lightest_first(), 1)
-        .join(counts, "city"), "chosen")
+        city_parts.groupBy("city").agg(lightest.alias("_p"), _n().alias("candidates"))
+        .select("city", "_p.part_id", "_p.weight", "candidates"), "chosen")
     rows = (t.shipments.join(chosen.select("part_id"), "part_id", "left_semi")
             .groupBy("part_id").agg(_n().alias("shipments_of_part")))
     return (chosen.join(rows, "part_id", "left")
