@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyline.functions.columns import div_trunc
+from supplyline.functions.columns import div_trunc, name_status
 from supplyline.operators.audits import orphan_keys_by_column
 from supplyline.operators.keys import keys_with_collisions
 from supplyline.plans.common import SHIPMENTS_STRIPPED, observed, report, tables
@@ -252,14 +252,10 @@ FROM c GROUP BY 1
 def request_intake(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day of arrival: add-supplier requests received and how many
     were valid, missing or too short, for watching form-input quality."""
-    t = tables(spark, root)
-    labelled = validated_requests(t.supplier_requests).join(
-        t.supplier_requests.select("request_id", "received_at"), "request_id")
-    return (labelled.groupBy(utc_day("received_at").alias("day"))
+    status = name_status("name")
+    return (tables(spark, root).supplier_requests.groupBy(utc_day("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
-                 F.count_if(F.col("status") == "valid").alias("valid"),
-                 F.count_if(F.col("status") == "missing").alias("missing"),
-                 F.count_if(F.col("status") == "too_short").alias("too_short")))
+                 *[F.count_if(status == s).alias(s) for s in ("valid", "missing", "too_short")]))
 
 
 REQUEST_INTAKE_SQL = """

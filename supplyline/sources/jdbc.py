@@ -95,10 +95,10 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict,
     spark = df.sparkSession
     cols = list(columns or df.columns)
     staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
-    df.select(cols).write.jdbc(url, staging, mode="errorifexists", properties=properties)
     col_list = ", ".join(cols)
     try:
+        df.select(cols).write.jdbc(url, staging, mode="errorifexists", properties=properties)
         _execute(spark, url, properties,
                  [f"INSERT INTO {table} ({col_list}) SELECT {col_list} FROM {staging}"])
     finally:
-        _execute(spark, url, properties, [f"DROP TABLE {staging}"])
+        _execute(spark, url, properties, [f"DROP TABLE IF EXISTS {staging}"])

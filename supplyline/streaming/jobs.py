@@ -145,11 +145,15 @@ def start_ingest_shipments(spark: SparkSession, root: str, clean: str, quarantin
     return _trigger(writer, once).start()
 
 
-def ingest_shipments_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The clean shipments table after ingesting every row available now."""
+def ingest_shipments_stream(spark: SparkSession, root: str, files_per_batch: int = 200) -> DataFrame:
+    """The clean shipments table after ingesting every row available now.
+
+    Waiting files are taken ``files_per_batch`` at a time, until none is left,
+    so that a backlog of any length is never held at once.
+    """
     ws = Workspace(spark, "ingest_shipments_stream")
     run_to_end(start_ingest_shipments(spark, root, ws.path("shipments"), ws.path("quarantine"),
-                                      ws.path("checkpoint")))
+                                      ws.path("checkpoint"), max_files_per_trigger=files_per_batch))
     return read_batches(spark, ws.path("shipments"), SHIPMENT_LOG).drop("batch_id")
 
 

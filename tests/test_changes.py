@@ -77,10 +77,16 @@ def test_weight_type_change_fails_before_writing_on_overflow(spark, tmp_path):
         changes.change_weight_type(spark, r)
 
 
-def test_rating_raise_fails_on_overflow(spark, tmp_path):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_rating_raise_fails_on_overflow(spark, tmp_path, ansi):
     r = write_tables(spark, str(tmp_path), suppliers=[("S1", "a", 2**31 - 2, "Москва")])
-    with pytest.raises(Exception):
-        changes.raise_ratings_in_city(spark, r).collect()
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="does not fit 32 bits"):
+            changes.raise_ratings_in_city(spark, r).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_schema_change_errors(spark, root):

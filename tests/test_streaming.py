@@ -59,6 +59,15 @@ def test_ingest_replayed_batch_is_not_duplicated(spark, staged):
     assert_same(got, jobs.INGEST_SHIPMENTS_STREAM_SQL, data_dir("odd"))
 
 
+def test_ingest_takes_waiting_files_in_batches(spark, staged):
+    root, later, arrive, _ = staged
+    for f in later:
+        shutil.copy(f, arrive)
+    log = jobs.ingest_shipments_stream(spark, root, files_per_batch=1)
+    assert len({os.path.dirname(f) for f in log.inputFiles()}) == 4
+    assert_same(log, jobs.INGEST_SHIPMENTS_STREAM_SQL, data_dir("odd"))
+
+
 def test_threshold_counts_across_a_restart(spark, staged):
     root, later, arrive, work = staged
     out, ck = f"{work}/counts", f"{work}/ck"
