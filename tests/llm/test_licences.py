@@ -18,6 +18,12 @@ def test_own_notice_then_nearest_folder(spark):
                    "h.txt": ("GPL-3.0", None)}
 
 
+def test_notices_far_apart_in_one_long_sentence(spark):
+    text = "word " * 50000 + "licensed here " + "more " * 60 + "released under the MIT License " + "end " * 9
+    row = spark.createDataFrame([(text,)], "text string").select(licences.notices_in("text")).first()[0]
+    assert len(row) == 2 and "MIT License" in row[1] and max(map(len, row)) < 440
+
+
 def test_repeated_rows_and_no_rows(spark):
     assert len(found(spark, [("a", "Released under the MIT License.")] * 2)) == 2
     assert found(spark, []) == []
