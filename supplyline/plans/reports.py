@@ -15,7 +15,7 @@ from supplyline.functions.columns import div_trunc, load, norm_city
 from supplyline.operators.relational import find_duplicates, page, top_k, top_k_per_group
 
 from supplyline.plans.common import SHIPMENTS_STRIPPED, tables
-from supplyline.plans.workloads import (lightest_first, part_peaks, project_sizes,
+from supplyline.plans.workloads import (part_peaks, project_sizes,
                                         shipment_loads_of, supplier_activity)
 from supplyline.session import Workspace
 
