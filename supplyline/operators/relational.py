@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplyline.session import Workspace
+
 _SUMMARY = ("_n_rows", "_n_values", "_min", "_max")
 
 
@@ -140,12 +142,30 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)
 
 
-def page(df: DataFrame, order: Sequence[Column], offset: int, size: int,
-         position: str = "position") -> DataFrame:
+def cut_by_order(df: DataFrame, order: Sequence[Column | str], ws: Workspace, name: str,
+                 pieces: int | None = None) -> DataFrame:
+    """``df`` written in pieces that follow one another in ``order``, numbered by ``_piece``."""
+    n = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ws.write(df.repartitionByRange(n, *order).withColumn("_piece", F.spark_partition_id()),
+                    name, partition_by=["_piece"])
+
+
+def page(df: DataFrame, order: Sequence[Column], offset: int, size: int, ws: Workspace,
+         position: str = "position", pieces: int | None = None) -> DataFrame:
     """Rows ``offset+1 .. offset+size`` of ``df`` by ``order``, with their position.
 
-    The page is cut by a bounded top-(offset+size) selection, never a global
-    numbering of the whole table.
+    The table is cut into pieces by its order, and only the pieces that hold
+    the page are sorted, so a deep page costs no more than the first one.
     """
-    rows = df.orderBy(*order).offset(offset).limit(size)
-    return rows.withColumn(position, F.row_number().over(Window.orderBy(*order)) + F.lit(offset))
+    cut = cut_by_order(df, order, ws, "in_order", pieces)
+    starts, at = {}, 0
+    for row in cut.groupBy("_piece").count().orderBy("_piece").collect():
+        if at < offset + size and at + row["count"] > offset:
+            starts[row["_piece"]] = at
+        at += row["count"]
+    held = cut.where(F.col("_piece").isin(list(starts)))
+    before = F.lit(0)
+    for piece, start in starts.items():
+        before = F.when(F.col("_piece") == piece, start).otherwise(before)
+    place = F.row_number().over(Window.partitionBy("_piece").orderBy(*order)) + before
+    return held.withColumn(position, place).where(F.col(position).between(offset + 1, offset + size)).drop("_piece")

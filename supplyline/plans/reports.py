@@ -122,7 +122,8 @@ def supplier_page(spark: SparkSession, root: str, page_size: int = 50, offset: i
     """Suppliers at positions offset+1 .. offset+page_size by rating (desc,
     nulls last) then id."""
     sup = tables(spark, root).suppliers
-    rows = page(sup, [F.desc_nulls_last("rating"), F.asc("supplier_id")], offset, page_size)
+    rows = page(sup, [F.desc_nulls_last("rating"), F.asc("supplier_id")], offset, page_size,
+                Workspace(spark, "supplier_page"))
     return rows.select(F.col("position").cast("bigint").alias("position"),
                        "supplier_id", "name", "rating", "city")
 

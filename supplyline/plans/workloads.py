@@ -100,14 +100,16 @@ def part_peaks(spark: SparkSession, root: str, city: str) -> DataFrame:
     """Per part: ``peak`` load over rows from suppliers of ``city`` and
     ``lowest`` load over all its rows.
 
-    Loads are first reduced per (part, supplier), so the hot supplier ships
-    one row per part instead of one per shipment; only then is the supplier
-    city attached.
+    Quantities are first reduced per (part, supplier), so the hot supplier
+    ships one row per part instead of one per shipment; only then are the
+    part's weight and the supplier's city attached.
     """
     t = tables(spark, root)
-    per_pair = (shipment_loads_of(t.shipments, t.parts)
-                .groupBy("part_id", "supplier_id")
-                .agg(F.max("load").alias("_max"), F.min("load").alias("_min")))
+    ends = [load("weight", "_least"), load("weight", "_most")]  # a negative weight swaps them
+    per_pair = (t.shipments.where(F.col("part_id").isNotNull()).groupBy("part_id", "supplier_id")
+                .agg(F.min("qty").alias("_least"), F.max("qty").alias("_most"))
+                .join(t.parts.select("part_id", "weight"), "part_id")
+                .withColumn("_max", F.greatest(*ends)).withColumn("_min", F.least(*ends)))
     in_city = (t.suppliers.where(F.col("city") == city)
                .select("supplier_id", F.lit(True).alias("_in_city")))
     return (per_pair.join(in_city, "supplier_id", "left")

@@ -19,8 +19,8 @@ from supplyline.plans.ingest import APPLY_SUPPLIER_CHANGES_SQL, CHANGE_OPS, merg
 from supplyline.plans.workloads import project_sizes
 from supplyline.session import Workspace
 from supplyline.sources.tables import SupplyTables, conform_ids
-from supplyline.streaming.sinks import (batch_folder_writer, latest_rows, read_batches,
-                                        run_to_end, stream_table)
+from supplyline.streaming.sinks import (newest_batch, read_batches, run_to_end, stream_table,
+                                        upsert_writer, upserted_table)
 
 
 def _trigger(writer, once: bool):
@@ -33,18 +33,19 @@ PART_TOTALS_LOG = "part_id string, total_qty bigint, row_count bigint"
 
 
 def start_part_totals(spark: SparkSession, root: str, out: str, checkpoint: str,
-                      once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      once: bool = True, max_files_per_trigger: int | None = None,
+                      fold_every: int = 50) -> StreamingQuery:
     """Running per-part qty totals and row counts, upserted per micro-batch."""
     shipments = conform_ids(stream_table(spark, root, "shipments", max_files_per_trigger))
     totals = shipments.groupBy("part_id").agg(F.sum("qty").cast("bigint").alias("total_qty"),
                                               F.count(F.lit(1)).alias("row_count"))
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(batch_folder_writer(out)))
+              .foreachBatch(upsert_writer(out, PART_TOTALS_LOG, "part_id", fold_every)))
     return _trigger(writer, once).start()
 
 
 def part_totals_table(spark: SparkSession, out: str) -> DataFrame:
-    return latest_rows(read_batches(spark, out, PART_TOTALS_LOG), "part_id")
+    return upserted_table(spark, out, PART_TOTALS_LOG, "part_id")
 
 
 def part_totals_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -75,13 +76,13 @@ def start_shipments_over_threshold(spark: SparkSession, root: str, out: str, che
               .groupBy(strip_id("supplier_id").alias("supplier_id"))
               .agg(F.count(F.lit(1)).alias("shipment_count")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(batch_folder_writer(out)))
+              .foreachBatch(upsert_writer(out, THRESHOLD_LOG, "supplier_id")))
     return _trigger(writer, once).start()
 
 
 def threshold_counts_table(spark: SparkSession, suppliers: DataFrame, out: str) -> DataFrame:
     """Every supplier with its current count (0 when none arrived yet)."""
-    counts = latest_rows(read_batches(spark, out, THRESHOLD_LOG), "supplier_id")
+    counts = upserted_table(spark, out, THRESHOLD_LOG, "supplier_id")
     return (suppliers.select("supplier_id").join(counts, "supplier_id", "left")
             .select("supplier_id", F.coalesce("shipment_count", F.lit(0)).cast("bigint")
                     .alias("shipment_count")))
@@ -167,14 +168,15 @@ WHERE supplier_id IN (SELECT supplier_id FROM suppliers) AND part_id IN (SELECT
 
 # --- apply_supplier_changes_stream -------------------------------------------
 
-CHANGE_LOG = ("supplier_id string, changed_at timestamp, change_id bigint, op string, "
-              "name string, rating int, city string")
+SUPPLIERS = "supplier_id string, name string, rating int, city string"
 
 
 def start_supplier_changes(spark: SparkSession, root: str, out: str, checkpoint: str,
                            once: bool = True,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep, per supplier, its latest valid change as streaming state.
+    """Write the suppliers table anew, in a folder of ``out``, for each micro-batch of changes.
+
+    The latest valid change of each supplier is kept as streaming state.
 
     The state is a max over (changed_at, change_id, ...): a repeated
     delivery or a change older than the one held leaves it unchanged, so
@@ -186,22 +188,29 @@ def start_supplier_changes(spark: SparkSession, root: str, out: str, checkpoint:
               .agg(F.max(F.struct("changed_at", "change_id", "op", "name", "rating", "city"))
                    .alias("_c"))
               .select("supplier_id", "_c.*"))
+    start = SupplyTables(spark, root).suppliers
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merged_suppliers(current_suppliers(batch.sparkSession, start, out, before=batch_id), batch) \
+            .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
     writer = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(batch_folder_writer(out)))
+              .foreachBatch(write))
     return _trigger(writer, once).start()
 
 
-def current_suppliers(spark: SparkSession, suppliers: DataFrame, out: str) -> DataFrame:
-    """The starting suppliers with every change applied so far."""
-    latest = latest_rows(read_batches(spark, out, CHANGE_LOG), "supplier_id")
-    return merged_suppliers(suppliers, latest)
+def current_suppliers(spark: SparkSession, suppliers: DataFrame, out: str, before: int | None = None) -> DataFrame:
+    """The suppliers table of the latest batch (below ``before`` if given), or the starting one."""
+    tables = read_batches(spark, out, SUPPLIERS)
+    last = newest_batch(tables, before)
+    return suppliers if last < 0 else tables.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def apply_supplier_changes_stream(spark: SparkSession, root: str) -> DataFrame:
     """Suppliers after applying every change available now."""
     ws = Workspace(spark, "apply_supplier_changes_stream")
-    run_to_end(start_supplier_changes(spark, root, ws.path("latest"), ws.path("checkpoint")))
-    return current_suppliers(spark, SupplyTables(spark, root).suppliers, ws.path("latest"))
+    run_to_end(start_supplier_changes(spark, root, ws.path("suppliers"), ws.path("checkpoint")))
+    return current_suppliers(spark, SupplyTables(spark, root).suppliers, ws.path("suppliers"))
 
 
 # The stream's final table equals the batch merge of the whole log.

@@ -10,7 +10,7 @@ restarts neither lose nor repeat rows.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,30 +60,46 @@ def stream_table(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def batch_folder_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each batch to ``path/batch_id=<n>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = prepare(batch) if prepare else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Everything the batch sink wrote so far (``batch_id`` included)."""
+    """Everything the batches wrote so far (``batch_id`` included)."""
     full = f"{schema}, batch_id bigint"
     if _status(spark, path) is None:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
 
 
-def latest_rows(log: DataFrame, key: str) -> DataFrame:
-    """Current table of an upsert log: per key, the row of the latest batch.
+def newest_batch(batches: DataFrame, before: int | None = None) -> int:
+    """The highest batch id that has a folder, below ``before`` if given; -1 if there is none."""
+    found = {int(re.search(r"batch_id=(\d+)", file)[1]) for file in batches.inputFiles()}
+    return max((n for n in found if before is None or n < before), default=-1)
+
+
+def upsert_writer(path: str, schema: str, key: str, fold_every: int = 50):
+    """A ``foreachBatch`` function that keeps a table with one row per ``key``.
+
+    Each batch writes only the rows it changed. Every ``fold_every`` batches the
+    table as it then stands is written whole, so that readers need that
+    snapshot and the few batches after it, however long the stream has run.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/changed/batch_id={batch_id}")
+        if batch_id % fold_every == fold_every - 1:
+            upserted_table(batch.sparkSession, path, schema, key, before=batch_id) \
+                .write.mode("overwrite").parquet(f"{path}/whole/batch_id={batch_id}")
+    return write
+
+
+def upserted_table(spark: SparkSession, path: str, schema: str, key: str, before: int | None = None) -> DataFrame:
+    """The table that :func:`upsert_writer` keeps: per key, the row of its latest batch.
 
-    Merge-on-read keeps each micro-batch's write proportional to the keys it
-    changed; a key appears at most once per batch.
+    ``before`` leaves out snapshots from that batch on, which a replay writes anew.
     """
+    whole = read_batches(spark, f"{path}/whole", schema)
+    last = newest_batch(whole, before)
+    changed = read_batches(spark, f"{path}/changed", schema)
+    rows = whole.where(F.col("batch_id") == last).unionByName(changed.where(F.col("batch_id") > last))
     w = Window.partitionBy(key).orderBy(F.desc("batch_id"))
-    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
+    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
 
 
 def run_to_end(query) -> None:

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from supplyline.session import Workspace
 from supplyline.operators.relational import (compare_all, compare_any, divide,
                                              find_duplicates, page, top_k_per_group)
 
@@ -69,9 +70,10 @@ def test_pages_cover_the_table_without_overlap(spark):
     order = [F.desc_nulls_last("r"), F.asc("id")]
     seen = []
     for off in range(0, 40, 10):
-        seen += [(x.position, x.id) for x in page(df, order, off, 10).collect()]
+        seen += [(x.position, x.id) for x in page(df, order, off, 10, Workspace(spark, "page-test"), pieces=6).collect()]
     assert sorted(p for p, _ in seen) == list(range(1, 38))
-    assert len({i for _, i in seen}) == 37
+    ranked = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert [i for _, i in sorted(seen)] == [i for i, _ in ranked]
 
 
 def test_top_k_per_group_with_a_hot_group(spark):

@@ -40,6 +40,19 @@ def test_part_totals_across_a_restart(spark, staged):
     assert_same(jobs.part_totals_table(spark, out), jobs.PART_TOTALS_STREAM_SQL, data_dir("odd"))
 
 
+def test_many_batches_are_folded_into_one_snapshot(spark, staged):
+    root, later, arrive, work = staged
+    for f in later:
+        shutil.copy(f, arrive)
+    out = f"{work}/totals"
+    run_to_end(jobs.start_part_totals(spark, root, out, f"{work}/ck", max_files_per_trigger=1, fold_every=3))
+    table = jobs.part_totals_table(spark, out)
+    assert_same(table, jobs.PART_TOTALS_STREAM_SQL, data_dir("odd"))
+    for batch in range(3):  # their rows are in the snapshot
+        shutil.rmtree(f"{out}/changed/batch_id={batch}")
+    assert_same(jobs.part_totals_table(spark, out), jobs.PART_TOTALS_STREAM_SQL, data_dir("odd"))
+
+
 def test_ingest_replayed_batch_is_not_duplicated(spark, staged):
     root, later, arrive, work = staged
     for f in later:
