@@ -1,55 +1,39 @@
-"""The in-task step of the removal queue: replaying one bounded chunk of
-requests in arrival order.
+"""The in-task step of the removal queue: giving the parts of one bounded
+slice to waiting requests.
 
 This module runs inside Python workers (through ``applyInPandas``). It is
-registered with cloudpickle to travel by value, so executors need numpy
-and pandas but not this package installed.
+registered with cloudpickle to travel by value, so executors need pandas
+but not this package installed.
 """
 
 from __future__ import annotations
 
+import itertools
 import sys
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TAKEN_SCHEMA = "request_id long, part_id string"
+GIVEN_SCHEMA = "request_id long, city string, part_id string"
 
 
-def take_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one chunk of removal requests one by one.
+def give_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Give each part to the earliest waiting request of the cities that list it.
 
-    Rows with ``kind`` 0 are requests (``city``, time ``ts``, id ``tid``);
-    rows with ``kind`` 1 are the still-present candidates of each city, in
-    list order ``pos``. Each request takes the first candidate of its city
-    that no earlier request of the chunk took; a pointer per city only moves
-    forward, so the replay is linear in the rows. Returns ``request_id`` and
-    the ``part_id`` taken (null when the list is used up).
+    Rows with ``pos`` 0 are requests (``city``, time ``ts``, id ``tid``); the
+    others say that a ``city`` lists ``part_id``, the part at ``pos`` in the
+    order of all parts. Returns the requests that got a part.
     """
-    req = pdf[pdf["kind"] == 0]
-    req = req.iloc[np.lexsort((req["tid"].to_numpy(), req["ts"].to_numpy()))]
-    lst = pdf[pdf["kind"] == 1].sort_values(["city", "pos"])
-    codes, names = pd.factorize(lst["part_id"])
-    cities = lst["city"].to_numpy()
-    firsts, starts = np.unique(cities, return_index=True)
-    ends = np.append(starts[1:], len(cities))
-    span = {c: [int(b), int(e)] for c, b, e in zip(firsts, starts, ends)}
-    taken = np.zeros(len(names), dtype=bool)
+    asks = pdf[pdf["pos"] == 0].sort_values(["ts", "tid"], ignore_index=True)
+    cities, ids = asks["city"].tolist(), asks["tid"].tolist()
+    waiting = {city: rows.tolist()[::-1] for city, rows in asks.groupby("city").indices.items()}
+    listed = pdf[pdf["pos"] > 0].sort_values("pos")
     out = []
-    for city in req["city"].to_numpy():
-        got = None
-        at = span.get(city)
-        if at is not None:
-            i, end = at
-            while i < end and taken[codes[i]]:
-                i += 1
-            if i < end:
-                taken[codes[i]] = True
-                got = names[codes[i]]
-                i += 1
-            at[0] = i
-        out.append(got)
-    return pd.DataFrame({"request_id": req["tid"].to_numpy(), "part_id": pd.Series(out, dtype=object)})
+    for (_, part), rows in itertools.groupby(zip(listed["pos"], listed["part_id"], listed["city"]), lambda r: r[:2]):
+        first = min((waiting[city][-1] for _, _, city in rows if waiting.get(city)), default=None)
+        if first is not None:
+            waiting[cities[first]].pop()
+            out.append((ids[first], cities[first], part))
+    return pd.DataFrame(out, columns=["request_id", "city", "part_id"])

@@ -4,18 +4,13 @@ Both jobs are exact and distributed; neither loops over requests on the
 driver.
 
 *Part removals.* Request ``t`` for city ``c`` removes the lightest part of
-``c`` still present. Removing a part removes only that part's shipments,
-so the candidate list of a city only ever loses the parts removed by other
-requests. The queue is cut into time-contiguous chunks of at most about
-``chunk_requests`` requests (range partitions of the arrival order) and the
-chunks run one after another. Before a chunk, every part removed by earlier
-chunks is final; a city with ``n`` requests in a chunk of ``B`` requests
-takes its parts from the first ``B`` still-present candidates of its list
-(its own ``n`` plus at most ``B - n`` taken by the chunk's other cities), so
-the lists are cut there by a per-city top-k. One task then replays the
-chunk one request at a time over those cut lists: its input is bounded by
-the chunk size, never by the shipments, and each chunk's outcome is written
-before the next one starts, so a lost executor only repeats one chunk.
+``c`` still present. All cities rank parts alike, so the same outcome comes
+from walking the parts from lightest to heaviest and giving each to the
+earliest waiting request of the cities that list it. The walk is cut into
+slices of the part order that run one after another, each in one task. All
+that a slice needs to know of earlier ones is how many requests of each city
+are served; it reads the next requests of each city, at most as many as the
+slice has parts for it. A lost executor repeats one slice.
 
 *Additions one at a time.* Each added supplier has no shipments, so once
 one exists it is the least active candidate; the template of request ``i``
@@ -32,17 +27,15 @@ from pyspark.sql import functions as F
 
 from supplyline.functions.columns import strip_form_text
 from supplyline.operators.keys import assign_unique_keys
-from supplyline.operators.replay import TAKEN_SCHEMA, take_in_order
+from supplyline.operators.relational import cut_by_order
+from supplyline.operators.replay import GIVEN_SCHEMA, give_in_order
 from supplyline.plans.common import SHIPMENTS_STRIPPED, report, tables
 from supplyline.plans.workloads import (lightest_first, supplier_activity,
                                         validated_requests)
 from supplyline.session import Workspace
 
 ORDER = ["received_at", "request_id"]
-# Requests replayed together in one task; bounds that task's input. At most
-# the window group limit threshold (1000 by default), so each chunk's
-# per-city cut is limited per map task before its shuffle.
-CHUNK_REQUESTS = 1000
+SLICE_PAIRS = 200_000  # (city, part) pairs that one task walks through, about
 
 
 # --- apply_removal_requests --------------------------------------------------
@@ -60,14 +53,11 @@ def city_candidate_parts(parts: DataFrame, shipments: DataFrame, projects: DataF
 
 def removal_candidates(parts: DataFrame, shipments: DataFrame, projects: DataFrame,
                        cities: DataFrame, bound: int) -> DataFrame:
-    """Per requested city, its first ``bound`` candidate parts ranked
-    lightest first (``pos``).
-
-    Spark limits a ranked window per map task only up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold`` rows, and ``bound``
-    grows with the queue; so the ranking first keeps only the weight groups
-    that hold some of a city's first ``bound`` candidates, found from a
-    per-(city, weight) count, and never sorts a city's whole list.
+    """(city, part_id, weight): the weight groups of each requested city that
+    hold its ``bound`` lightest candidate parts.
+
+    They are found from a count per (city, weight), so no city's list is
+    sorted in one task.
     """
     pairs = city_candidate_parts(parts, shipments, projects, cities)
     counts = pairs.groupBy("city", "weight").agg(F.count(F.lit(1)).alias("_n"))
@@ -76,15 +66,69 @@ def removal_candidates(parts: DataFrame, shipments: DataFrame, projects: DataFra
     reached = (counts.withColumn("_before", F.coalesce(F.sum("_n").over(lighter), F.lit(0)))
                .where(F.col("_before") < bound)
                .select(F.col("city").alias("_c"), F.col("weight").alias("_w")))
-    kept = pairs.join(reached, (F.col("city") == F.col("_c"))
+    return pairs.join(reached, (F.col("city") == F.col("_c"))
                       & F.col("weight").eqNullSafe(F.col("_w")), "left_semi")
-    w = Window.partitionBy("city").orderBy(*lightest_first())
-    return kept.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= bound)
+
+
+def queue_places(requests: DataFrame, ws: Workspace) -> DataFrame:
+    """``requests`` with ``place``, from 0, in the queue of their city.
+
+    A long queue is numbered piece by piece, each piece in its own task.
+    """
+    cut = cut_by_order(requests, ["city", *ORDER], ws, "queue")
+    earlier = Window.partitionBy("city").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    before = (cut.groupBy("city", "_piece").agg(F.count(F.lit(1)).alias("_n"))
+              .select("city", "_piece", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    here = F.row_number().over(Window.partitionBy("_piece", "city").orderBy(*ORDER))
+    return (cut.withColumn("_here", here).join(before, ["city", "_piece"])
+            .withColumn("place", F.col("_before") + F.col("_here") - 1).drop("_piece", "_here", "_before"))
+
+
+def give_parts(spark: SparkSession, requests: DataFrame, pairs: DataFrame, ws: Workspace,
+               slice_pairs: int = SLICE_PAIRS) -> DataFrame:
+    """(request_id, part_id) for each of the valid ``requests``; a null part where none was left."""
+    block = lambda place: F.floor(place / slice_pairs)
+    queue = ws.write(queue_places(requests, ws).withColumn("block", block(F.col("place"))), "places",
+                     partition_by=["block"])
+    served = ws.write(queue.groupBy("city").agg(F.count(F.lit(1)).alias("asked"),
+                                                F.lit(0).cast("long").alias("served")), "served")
+    pairs = ws.write(pairs, "candidates")
+    slices = -(-pairs.count() // slice_pairs)
+    ordered = cut_by_order(pairs, lightest_first(), ws, "slices", slices) if slices else None
+    waiting, paths = queue.count(), []
+    for i in range(slices):
+        if not waiting:
+            break
+        listed = ws.write(ordered.where(F.col("_piece") == i).join(served.where("served < asked"), "city")
+                          .withColumn("pos", F.dense_rank().over(Window.partitionBy("_piece").orderBy(*lightest_first()))),
+                          f"listed_{i}")
+        reach = listed.groupBy("city").agg(F.min("served").alias("_from"), (F.min("served") + F.count(F.lit(1))).alias("_to"))
+        # only the folders of the queue that hold requests within reach are read
+        blocks = [r[0] for r in reach.select(F.explode(F.sequence(block(F.col("_from")), block(F.col("_to") - 1))))
+                  .distinct().collect()]
+        if not blocks:
+            continue
+        asking = (queue.where(F.col("block").isin(blocks)).join(reach, "city")
+                  .where((F.col("place") >= F.col("_from")) & (F.col("place") < F.col("_to"))))
+        no_time = F.lit(-(1 << 63))  # requests without a time come first, as in Spark's order
+        events = (asking.select(F.lit(i).alias("slice"), F.lit(0).alias("pos"), "city", F.lit(None).cast("string").alias("part_id"),
+                                F.coalesce(F.unix_micros("received_at"), no_time).alias("ts"), F.col("request_id").alias("tid"))
+                  .unionByName(listed.select(F.lit(i).alias("slice"), "pos", "city", "part_id",
+                                             F.lit(0).cast("long").alias("ts"), F.lit(0).cast("long").alias("tid"))))
+        given = ws.write(events.groupBy("slice").applyInPandas(give_in_order, GIVEN_SCHEMA), f"given_{i}")
+        paths.append(ws.path(f"given_{i}"))
+        waiting -= given.count()
+        more = given.groupBy("city").agg(F.count(F.lit(1)).alias("_n"))
+        served = ws.write(served.join(more, "city", "left").select(
+            "city", "asked", (F.col("served") + F.coalesce("_n", F.lit(0))).alias("served")), f"served_{i}")
+    unserved = (queue.join(served, "city").where("place >= served")
+                .select("request_id", F.lit(None).cast("string").alias("part_id")))
+    return unserved.unionByName(spark.read.parquet(*paths).select("request_id", "part_id")) if paths else unserved
 
 
 def removal_outcomes(spark: SparkSession, requests: DataFrame, parts: DataFrame,
                      shipments: DataFrame, projects: DataFrame, ws: Workspace,
-                     chunk_requests: int = CHUNK_REQUESTS) -> DataFrame:
+                     slice_pairs: int = SLICE_PAIRS) -> DataFrame:
     """Per request: status (rejected, no_match, removed), part_id, weight and
     shipments_removed, as if the requests ran one by one in arrival order."""
     cleaned = requests.select("request_id", "received_at",
@@ -92,47 +136,10 @@ def removal_outcomes(spark: SparkSession, requests: DataFrame, parts: DataFrame,
     ok = F.col("city").isNotNull() & (F.octet_length("city") >= 2)
     valid = ws.write(cleaned.where(ok), "valid_requests")
     bound = valid.count()
-    taken_path = ws.path("taken")
-    if bound:
-        # one folder per chunk, so reading a chunk prunes to its folder
-        chunked = ws.write(valid.repartitionByRange(-(-bound // chunk_requests), *ORDER)
-                           .withColumn("chunk", F.spark_partition_id()), "chunked",
-                           partition_by=["chunk"])
-        # no request reaches past position ``bound`` of its city's list; sorted
-        # by position, so the scan of a chunk skips row groups beyond its reach
-        ranked = ws.write(removal_candidates(parts, shipments, projects,
-                                             valid.select("city").distinct(), bound)
-                          .sortWithinPartitions("pos"), "candidates")
-        sizes = chunked.groupBy("chunk").agg(F.count(F.lit(1)).alias("n")).orderBy("chunk").collect()
-        offset = 0
-        for number, row in enumerate(sizes):
-            reqs = chunked.where(F.col("chunk") == row["chunk"])
-            # at most ``offset`` parts are gone, so a city's first ``n``
-            # still-present candidates lie within its first offset + n positions
-            reach = offset + row["n"]
-            offset = reach
-            present = (ranked.where(F.col("pos") <= reach)
-                       .join(reqs.select("city").distinct(), "city", "left_semi"))
-            if number:
-                gone = spark.read.parquet(taken_path).where(F.col("part_id").isNotNull())
-                present = present.join(gone.select("part_id"), "part_id", "left_anti")
-            lists = (present.withColumn("pos", F.row_number().over(
-                Window.partitionBy("city").orderBy(*lightest_first())))
-                .where(F.col("pos") <= row["n"]))
-            events = (reqs.select("chunk", F.lit(0).alias("kind"), "city",
-                                  F.lit(0).alias("pos"), F.lit(None).cast("string").alias("part_id"),
-                                  F.unix_micros("received_at").alias("ts"),
-                                  F.col("request_id").alias("tid"))
-                      .unionByName(lists.select(F.lit(row["chunk"]).alias("chunk"), F.lit(1).alias("kind"),
-                                                "city", "pos", "part_id", F.lit(0).cast("long").alias("ts"),
-                                                F.lit(0).cast("long").alias("tid"))))
-            (events.groupBy("chunk").applyInPandas(take_in_order, TAKEN_SCHEMA)
-             .write.mode("errorifexists").parquet(f"{taken_path}/chunk={row['chunk']}"))
-        claims = spark.read.parquet(taken_path).select("request_id", "part_id")
-    else:
-        claims = spark.createDataFrame([], TAKEN_SCHEMA)
     report("apply_removal_requests", requests=bound)
-    claims = claims.join(parts.select("part_id", "weight"), "part_id", "left")
+    parts = parts.groupBy("part_id").agg(F.min("weight").alias("weight"))
+    pairs = removal_candidates(parts, shipments, projects, valid.select("city").distinct(), bound)
+    claims = ws.write(give_parts(spark, valid, pairs, ws, slice_pairs), "claims").join(parts, "part_id", "left")
     removed_rows = (shipments.join(claims.where(F.col("part_id").isNotNull()).select("part_id"),
                                    "part_id", "left_semi")
                     .groupBy("part_id").agg(F.count(F.lit(1)).alias("shipments_removed")))
@@ -140,24 +147,22 @@ def removal_outcomes(spark: SparkSession, requests: DataFrame, parts: DataFrame,
                .select("request_id", F.when(F.col("part_id").isNull(), F.lit("no_match"))
                        .otherwise(F.lit("removed")).alias("status"),
                        "part_id", "weight", "shipments_removed"))
-    rejected = cleaned.where(~ok).select(
+    rejected = cleaned.where(ok.isNull() | ~ok).select(
         "request_id", F.lit("rejected").alias("status"), F.lit(None).cast("string").alias("part_id"),
         F.lit(None).cast("int").alias("weight"), F.lit(None).cast("bigint").alias("shipments_removed"))
     return outcome.unionByName(rejected)
 
 
-def apply_removal_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every part-removal request; writes the final shipments and
-    parts tables."""
+def apply_removal_requests(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
+    """Outcome of every part-removal request; writes the final ``shipments``
+    and ``parts`` tables to ``ws``."""
     t = tables(spark, root)
-    ws = Workspace(spark, "apply_removal_requests")
+    ws = ws or Workspace(spark, "apply_removal_requests")
     outcome = ws.write(removal_outcomes(spark, t.removal_requests, t.parts, t.shipments,
                                         t.projects, ws), "outcome")
     victims = outcome.where(F.col("status") == "removed").select(F.col("part_id").alias("_v"))
-    t.shipments.join(victims, F.col("part_id") == F.col("_v"), "left_anti") \
-        .write.mode("errorifexists").parquet(ws.path("shipments"))
-    t.parts.join(victims, F.col("part_id") == F.col("_v"), "left_anti") \
-        .write.mode("errorifexists").parquet(ws.path("parts"))
+    for name, table in (("shipments", t.shipments), ("parts", t.parts)):
+        ws.write(table.join(victims, F.col("part_id") == F.col("_v"), "left_anti"), name)
     return outcome
 
 
@@ -178,7 +183,7 @@ def removal_contention(spark: SparkSession, root: str) -> DataFrame:
     position (lightest first, from 1) of the first shared one.
 
     Shared candidates are where requests of one city push another's down
-    its list, so this explains how many rounds the removal queue needs.
+    its list.
     Everything is an aggregate or a key join; no city's list is sorted in
     one task: the position is a count of lighter candidates.
     """

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from supplyline.operators.replay import take_in_order
+from supplyline.operators.replay import give_in_order
 from supplyline.plans import sequential
 from supplyline.plans.common import tables
 from supplyline.session import Workspace
@@ -58,9 +58,9 @@ def made_up_requests(projects, n, seed):
     return out
 
 
-@pytest.mark.parametrize("scale,n,chunk", [("odd", 0, 2000), ("sf0.01", 0, 2000), ("sf0.01", 0, 2),
-                                           ("odd", 120, 2000), ("odd", 120, 7), ("odd", 120, 1)])
-def test_removals_match_one_by_one(spark, scale, n, chunk):
+@pytest.mark.parametrize("scale,n,slice_pairs", [("odd", 0, 2000), ("sf0.01", 0, 2000), ("sf0.01", 0, 20),
+                                                 ("odd", 120, 2000), ("odd", 120, 60)])
+def test_removals_match_one_by_one(spark, scale, n, slice_pairs):
     root = data_dir(scale)
     t = tables(spark, root)
     parts = [tuple(r) for r in t.parts.select("part_id", "weight").collect()]
@@ -75,7 +75,7 @@ def test_removals_match_one_by_one(spark, scale, n, chunk):
     ws = Workspace(spark, "removal-test")
     got = {r["request_id"]: (r["status"], r["part_id"], r["weight"], r["shipments_removed"])
            for r in sequential.removal_outcomes(spark, req_df, t.parts, t.shipments, t.projects,
-                                                ws, chunk_requests=chunk).collect()}
+                                                ws, slice_pairs=slice_pairs).collect()}
     assert got == brute_removals(reqs, parts, shipments, projects)
     if n:
         assert sum(1 for v in got.values() if v[0] == "removed") > 30
@@ -83,8 +83,14 @@ def test_removals_match_one_by_one(spark, scale, n, chunk):
 
 def test_removals_write_final_tables(spark):
     root = data_dir("odd")
-    out = sequential.apply_removal_requests(spark, root)
-    assert out.count() == tables(spark, root).removal_requests.count()
+    t, ws = tables(spark, root), Workspace(spark, "removal-test")
+    out = sequential.apply_removal_requests(spark, root, ws)
+    assert out.count() == t.removal_requests.count()
+    gone = {r.part_id for r in out.collect() if r.status == "removed"}
+    assert gone
+    for name, table in (("parts", t.parts), ("shipments", t.shipments)):
+        left = [tuple(r) for r in table.collect() if r.part_id not in gone]
+        assert sorted(map(repr, left)) == sorted(repr(tuple(r)) for r in spark.read.parquet(ws.path(name)).collect())
 
 
 def test_per_request_templates_match_one_by_one(spark):
@@ -124,8 +130,8 @@ def test_prior_minimum_over_many_partitions(spark):
 
 
 @pytest.mark.parametrize("seed", range(30))
-def test_chunk_replay_matches_one_by_one(seed):
-    """The in-task replay gives each request the lightest listed part of its
+def test_slice_matches_one_by_one(seed):
+    """Walking the parts in order gives each request the lightest part of its
     city that no earlier request took, ties in time broken by id."""
     import pandas as pd
 
@@ -136,31 +142,31 @@ def test_chunk_replay_matches_one_by_one(seed):
     lists = {c: sorted(rng.sample(pool, rng.randrange(0, len(pool) + 1)), key=lambda p: int(p[1:]))
              for c in cities[:-1] or cities}
     reqs = [(rng.randrange(0, 10), big + i, rng.choice(cities)) for i in range(rng.randrange(1, 40))]
-    rows = [(0, city, 0, None, ts, tid) for ts, tid, city in reqs]
-    rows += [(1, c, pos, p, 0, 0) for c, ps in lists.items() for pos, p in enumerate(ps, start=1)]
+    rows = [(city, 0, None, ts, tid) for ts, tid, city in reqs]
+    rows += [(c, int(p[1:]) + 1, p, 0, 0) for c, ps in lists.items() for p in ps]
     rng.shuffle(rows)
-    pdf = pd.DataFrame(rows, columns=["kind", "city", "pos", "part_id", "ts", "tid"])
-    got = dict(zip(*take_in_order(pdf).to_dict("list").values()))
+    pdf = pd.DataFrame(rows, columns=["city", "pos", "part_id", "ts", "tid"])
+    given = give_in_order(pdf)
+    got = dict(zip(given["request_id"], given["part_id"]))
     removed = set()
     for ts, tid, city in sorted(reqs):
         free = [p for p in lists.get(city, []) if p not in removed]
         want = free[0] if free else None
         removed.add(want)
-        assert got[tid] == want
+        assert got.get(tid) == want
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_candidate_ranking_equals_a_full_sort(spark, scale):
-    """The weight-group prefilter keeps exactly each city's first candidates."""
+def test_candidates_are_the_lightest_weight_groups(spark, scale):
+    """Per city: every part whose weight group starts within its first ``bound`` parts."""
     from pyspark.sql import Window
 
     t = tables(spark, data_dir(scale))
     cities = t.projects.where(F.col("city").isNotNull()).select("city").distinct()
     pairs = sequential.city_candidate_parts(t.parts, t.shipments, t.projects, cities)
-    full = pairs.withColumn("pos", F.row_number().over(
-        Window.partitionBy("city").orderBy(*sequential.lightest_first())))
+    ranked = pairs.withColumn("_first", F.rank().over(Window.partitionBy("city").orderBy(F.asc_nulls_last("weight"))))
     for bound in (1, 3, 40, 5000):
         got = sequential.removal_candidates(t.parts, t.shipments, t.projects, cities, bound)
-        want = full.where(F.col("pos") <= bound)
-        cols = ["city", "part_id", "weight", "pos"]
+        want = ranked.where(F.col("_first") <= bound)
+        cols = ["city", "part_id"]
         assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
