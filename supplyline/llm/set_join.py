@@ -27,6 +27,7 @@ WORDS = 4  # in an n-gram
 PERCENT = 85  # of the union that two linked sets share at least
 COMMON = 32  # sets that an n-gram occurs in from which it counts as common
 MOST_COMMON = 1 << 20  # common n-grams whose exact counts order the index; others follow their hashes
+SPREAD = 256  # pairs that one copy of a set's n-grams is compared in, about
 BITS = 512
 LOW = np.uint64((1 << 40) - 1)
 
@@ -146,8 +147,21 @@ def may_link(a: str, b: str, percent: int) -> Column:
     return ((100 + percent) * most >= percent * (size_a + size_b)) & ((100 + percent) * apart <= (100 - percent) * (size_a + size_b))
 
 
-def linked(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are alike, by their whole sets."""
+def with_grams(pairs: DataFrame, often: DataFrame, grams: DataFrame, one: str, other: str) -> DataFrame:
+    """``pairs`` with the n-grams of ``one`` of their two sets.
+
+    A set that is in many pairs has a number of ``copies`` in ``often``; each
+    copy of its n-grams meets a share of its pairs, in a task of its own.
+    """
+    copies = F.coalesce("copies", F.lit(1))
+    dealt = pairs.join(often, one, "left").withColumn("copy", F.pmod(F.xxhash64(other), copies)).drop("copies")
+    sets = (grams.select(F.col("id").alias(one), F.col("grams").alias(f"grams_{one}")).join(often, one, "left")
+            .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1))).drop("copies"))
+    return dealt.join(sets, [one, "copy"]).drop("copy")
+
+
+def linked(pairs: DataFrame, grams: DataFrame, percent: int, work: Workspace, name: str) -> DataFrame:
+    """The pairs (a, b) whose sets are alike, by their whole sets; written as ``name``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -157,8 +171,11 @@ def linked(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda x: grams.select(F.col("id").alias(x), F.col("grams").alias(f"grams_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "grams_a", "grams_b").mapInArrow(run, "a long, b long")
+    pairs = both = work.write(pairs, f"{name}_tried")
+    for one, other in (("a", "b"), ("b", "a")):
+        often = pairs.groupBy(one).agg(F.ceil(F.count("*") / SPREAD).alias("copies")).where("copies > 1")
+        both = with_grams(both, work.write(often, f"{name}_often_{one}"), grams, one, other)
+    return work.write(both.select("a", "b", "grams_a", "grams_b").mapInArrow(run, "a long, b long"), name)
 
 
 def similar_sets(texts: DataFrame, work: Workspace, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -189,7 +206,7 @@ def similar_sets(texts: DataFrame, work: Workspace, n: int = WORDS, percent: int
     chosen = (lists.join(leaders, "token").where("id <> leader").groupBy("id", "leader").count()
               .groupBy("id").agg(F.max(F.struct("count", (-F.col("leader")).alias("minus"))).alias("best")))
     pairs = chosen.select(F.col("id").alias("a"), (-F.col("best.minus")).alias("b"))
-    links = work.write(linked(pairs, first.select("id", "grams"), percent), "leader_links")
+    links = linked(pairs, first.select("id", "grams"), percent, work, "leader_links")
     groups = components(links, work, "groups")
 
     # lists that hold several groups: compare sets of different groups, in blocks of like size
@@ -200,7 +217,7 @@ def similar_sets(texts: DataFrame, work: Workspace, n: int = WORDS, percent: int
     more = (lists.alias("x").join(near.alias("y"), ["token", "band"])
             .where((F.col("x.root") != F.col("y.root")) & may_link("x", "y", percent))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    links = links.union(work.write(linked(more, first.select("id", "grams"), percent), "other_links"))
+    links = links.union(linked(more, first.select("id", "grams"), percent, work, "other_links"))
 
     roots = components(links, work, "all_groups").withColumnRenamed("node", "first")
     classes = classes.join(roots, "first", "left").select("same", "size", F.coalesce("root", "first").alias("root"))
