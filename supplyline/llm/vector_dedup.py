@@ -16,15 +16,29 @@ from supplyline.llm.vectors import as_column, matrix, usable
 from supplyline.session import Workspace
 
 PIVOTS = 64  # reference points, drawn from the vectors; 64 fit one bit mask
+SAMPLE = 4096  # vectors that they are chosen from
+APART = 0.8  # cosine that two reference points stay below
 NEAREST = 6  # that describe a vector
 SHARED = 2  # that two vectors must have in common to be compared
 BLOCK = 1024  # vectors of a list that one task compares with as many others
 
 
 def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
-    """``count`` unit vectors with the lowest hashes, distinct; a bounded sample."""
-    rows = vectors.groupBy("unit").agg(F.min("id").alias("id")).orderBy(F.xxhash64("id"), "id").limit(count).collect()
-    return np.array([r.unit for r in rows], np.float64)
+    """At most ``count`` unit vectors that are far from each other, from a bounded sample.
+
+    A large group of near copies supplies only one of them. With several, its
+    members would each be nearest to other ones and share too few.
+    """
+    rows = vectors.groupBy("unit").agg(F.min("id").alias("id")).orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("unit").toArrow()
+    if not len(rows):
+        return np.zeros((0, 0))
+    units = matrix(rows["unit"])
+    free, chosen = np.ones(len(units), bool), []
+    while free.any() and len(chosen) < count:
+        chosen.append(int(free.argmax()))
+        free &= units @ units[chosen[-1]] < APART
+        free[chosen[-1]] = False
+    return units[chosen]
 
 
 def describe(vectors: DataFrame, pivots: np.ndarray, nearest: int = NEAREST) -> DataFrame:
@@ -63,11 +77,13 @@ def compare(table: pa.Table, pivot: int, threshold: float, shared: int) -> tuple
     masks = np.bitwise_or.reduce(np.uint64(1) << matrix(table["pivots"], np.uint64), axis=1)
     common = masks[:, None] & masks[None, :]
     first = (common & (~common + np.uint64(1))) == np.uint64(1 << pivot)
-    unit = matrix(table["unit"])
-    linked = first & (np.bitwise_count(common) >= shared) & (unit @ unit.T >= threshold)
+    linked = first & (np.bitwise_count(common) >= shared)
     if (side != 0).any():
         linked &= side[:, None] != side[None, :]  # pairs within a block are compared elsewhere
     np.fill_diagonal(linked, False)
+    some = np.flatnonzero(linked.any(1))
+    unit = matrix(table["unit"])[some]
+    linked[np.ix_(some, some)] &= unit @ unit.T >= threshold
     return linked @ copies, ids[local_roots(linked)]
 
 
@@ -86,6 +102,7 @@ def link_vectors(vectors: DataFrame, work: Workspace, threshold: float = 0.93, s
     pivots = choose_pivots(rows.where("unit is not null").select(F.col("vec_id").alias("id"), "unit"))
     if not len(pivots):
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    shared = min(shared, len(pivots))
     classes = work.write(describe(classes, pivots), "classes")
 
     lists = classes.withColumn("pivot", F.explode("pivots"))

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from supplyline.llm import vector_dedup, vector_search
 from supplyline.session import Workspace
@@ -39,6 +40,19 @@ def test_links_equal_brute_force(spark, monkeypatch):
         assert (out[i].n_links, out[i].component_id, out[i].kept) == (0, i, True)
 
 
+@pytest.mark.parametrize("share", [1 / 3, 1])
+def test_links_in_a_large_group_of_near_copies(spark, share):
+    draw = np.random.default_rng(5)
+    m = draw.normal(size=(1500, 64))
+    group = int(len(m) * share)
+    m[:group] = m[0] + draw.normal(size=(group, 64)) * 0.2
+    rows = [(i, [float(np.float32(x)) for x in v], 1) for i, v in enumerate(m)]
+    out = vector_dedup.link_vectors(spark.createDataFrame(rows, SHAPE), Workspace(spark, "v")).agg(F.sum("n_links")).first()[0]
+    m /= np.linalg.norm(m, axis=1)[:, None]
+    links = (m @ m.T >= 0.93).sum() - len(m)
+    assert links > 0.9 * group * (group - 1) and 0.95 * links <= out <= links
+
+
 def test_no_vectors_and_repeated_rows(spark):
     assert vector_dedup.link_vectors(spark.createDataFrame([], SHAPE), Workspace(spark, "v")).count() == 0
     twice = spark.createDataFrame([(5, [1.0, 2.0], 1)] * 2, SHAPE)
