@@ -1,74 +1,139 @@
 """The licence of every file: by its own notices, or else from the nearest folder above it.
 
-Notices in texts are compared with known ones by the cosine of their sparse
-TF-IDF vectors. A folder has the licence that its licence file states.
+Known notices are whole licence texts, their standard headers and short
+mentions. Word triples shared with one show where it may stand in a text; as
+many words from there are compared with it by the cosine of TF-IDF vectors, so
+line breaks and comment signs don't matter. SPDX lines are taken at their word.
+A folder has the licence that its licence file states.
 """
 
 from __future__ import annotations
 
+import functools
+import math
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from importlib import resources
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from supplyline.llm.words import small_batches
 from supplyline.session import Workspace
 
-# Short notices by SPDX identifier, as they stand in file headers and licence files.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
+GNU_HEADER = """{0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2}General Public License
+as published by the Free Software Foundation{3} version {4} of the License, or (at your option) any later version.
+{0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {2}General Public License for more details."""
+GNU = (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3"))
+CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+# Headers and short mentions by SPDX identifier; whole texts are in the folder licence_texts.
+HEADERS = (
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to
+in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either
+express or implied. See the License for the specific language governing permissions and limitations under the License."""),
+    ("Apache-2.0", "under the Apache License, Version 2.0"),
+    ("Apache-2.0", "under the Apache License 2.0"),
+    ("MIT", "under the MIT License"),
+    ("MIT", "under the terms of the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This program is free software under the GNU General Public License, version 2"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    *((name, GNU_HEADER.format("This program", ":", kind, ", either", version)) for name, kind, version in GNU),
+    *((name, f"under the GNU {kind}General Public License, version {version}") for name, kind, version in GNU),
+    *((name, f"under the terms of the GNU {kind}General Public License version {version}") for name, kind, version in GNU),
+    *((f"CC-{short}-4.0", f"under CC {short} 4.0") for short, _ in CREATIVE_COMMONS),
+    *((f"CC-{short}-4.0", f"under a Creative Commons {long} 4.0 International License") for short, long in CREATIVE_COMMONS),
 )
 SIMILAR = 0.8
+RESERVED = "LicenseRef-All-Rights-Reserved"  # no licence at all; SPDX has no name for it
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)(\.[a-z]+)?$"
-WORDING = r"\b(?:licen[sc]ed?|permission is hereby|redistribution and use)\b"
-# A notice: a sentence with one of these words, and what follows in its line. Matches start only where
-# a sentence or the rest after a notice does, so long texts are read once.
-NOTICE = rf"(?i)(?:\G|(?<![^\n.!?]))([^\n.!?]*?{WORDING}[^\n]{{0,120}})"
-BEFORE = 300  # characters before those words that count, at most
+WORDING = r"(?i)licen[sc]e|rights\W+reserved|permission\W+(is|to)|redistribution\W+and|under\W+cc\W"  # every notice has one of these
+TERM = re.compile(r"[a-z][a-z-]*|[0-9]+(?:\.[0-9]+)*")
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(?[\w.+-]+\)?(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(?[\w.+-]+\)?)*)", re.I)
+ALL_RIGHTS = re.compile(r"\ball\W+rights\W+reserved\b", re.I)
 
 
-def notices_in(text: str) -> Column:
-    """The distinct notices in a text."""
-    start = lambda x: F.greatest(F.regexp_instr(x, F.lit(f"(?i){WORDING}")) - BEFORE, F.lit(1))
-    found = F.regexp_extract_all(text, F.lit(NOTICE), F.lit(1))
-    return F.array_distinct(F.transform(found, lambda x: F.substr(x, start(x))))
+@functools.cache
+def known_notices() -> tuple[tuple[str, str], ...]:
+    """(SPDX identifier, words) of all whole texts and headers."""
+    files = sorted((x for x in resources.files(__package__).joinpath("licence_texts").iterdir() if x.name.endswith(".txt")), key=lambda x: x.name)
+    return (*((x.name.removesuffix(".txt"), x.read_text("utf-8")) for x in files), *HEADERS)
 
 
-def terms(text: Column) -> Column:
+def terms(text: str) -> list[str]:
     """Lower-case words and version numbers."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([a-z][a-z-]*|[0-9]+(?:\.[0-9]+)*)"), F.lit(1))
-
-
-def known_notices(spark, notices) -> DataFrame:
-    return spark.createDataFrame([(i, *x) for i, x in enumerate(notices)], "notice int, licence string, words string")
-
-
-def best_notices(files: DataFrame, notices=NOTICES, similar: float = SIMILAR) -> DataFrame:
-    """Per path with a notice that is ``similar`` to a known one: path, own, similarity.
-
-    Each found notice is cut to the words that known notices use, since the text
-    around it is not part of it. Rare words weigh more, by how many of the known
-    notices use them.
-    """
-    known = known_notices(files.sparkSession, notices)
-    words = known.select("notice", "licence", F.explode(F.array_distinct(terms(F.col("words")))).alias("term"))
-    weight = words.groupBy("term").agg((F.log(F.lit(1.0 + len(notices)) / F.count("*")) ** 2).alias("weight"))
-    known = words.join(weight, "term")
-    norms = known.groupBy("notice", "licence").agg(F.sqrt(F.sum("weight")).alias("norm"))
-
-    found = (files.select("path", F.explode(notices_in("text")).alias("words"))
-             .select(F.xxhash64("words").alias("at"), "path", F.explode(F.array_distinct(terms(F.col("words")))).alias("term"))
-             .join(F.broadcast(weight), "term"))
-    lengths = found.groupBy("path", "at").agg(F.sqrt(F.sum("weight")).alias("length"))
-    shared = found.drop("weight").join(F.broadcast(known), "term").groupBy("path", "at", "notice").agg(F.sum("weight").alias("dot"))
-    scored = (shared.join(F.broadcast(norms), "notice").join(lengths, ["path", "at"])
-              .select("path", "licence", (F.col("dot") / F.col("norm") / F.col("length")).alias("similarity")).where(F.col("similarity") >= similar))
-    return scored.groupBy("path").agg(F.max(F.struct("similarity", "licence")).alias("best")).select(
-        "path", F.col("best.licence").alias("own"), "best.similarity")
+    return TERM.findall(text.lower())
+
+
+class Notices:
+    """Known notices, found by the word triples in them."""
+
+    def __init__(self, notices):
+        self.names, words = [n for n, _ in notices], [terms(t) for _, t in notices]
+        self.lengths, self.sets = [len(w) for w in words], [frozenset(w) for w in words]
+        # rare words weigh more, by how many notices use them; words of none weigh most
+        self.most = math.log(1 + len(words)) ** 2
+        self.weight = {t: math.log((1 + len(words)) / n) ** 2 for t, n in Counter(t for s in self.sets for t in s).items()}
+        self.norms = [self.norm(s) for s in self.sets]
+        self.places = defaultdict(dict)  # triple: where each notice has it first
+        for i, w in enumerate(words):
+            for at, triple in enumerate(zip(w, w[1:], w[2:])):
+                self.places[triple].setdefault(i, at)
+        self.places = dict(self.places)
+
+    def norm(self, words) -> float:
+        return math.sqrt(sum(self.weight.get(t, self.most) for t in words))
+
+    def best(self, text: str, similar: float) -> tuple[float, int, str] | None:
+        """Similarity, length and name of the notice most like a part of the text; of equals, the longest."""
+        words = terms(text)
+        starts = defaultdict(Counter)  # by notice, how many triples say that it starts there
+        for at, triple in enumerate(zip(words, words[1:], words[2:])):
+            for i, place in self.places.get(triple, {}).items():
+                starts[i][at - place] += 1
+        found = []
+        for i, counts in starts.items():
+            most = max(counts.values())
+            tried = {frozenset(words[max(a, 0):max(a + self.lengths[i], 0)]) for a, n in counts.items() if n == most}
+            score = max(sum(self.weight[t] for t in self.sets[i] & part) / self.norms[i] / self.norm(part) for part in tried)
+            if score >= similar:
+                found.append((round(min(score, 1.0), 6), self.lengths[i], self.names[i]))
+        return max(found, default=None)
+
+
+def stated(text: str, notices: Notices, similar: float) -> tuple[int, float, int, str] | None:
+    """The licence a text states, after how much that counts: SPDX lines before notices before reserved rights."""
+    if line := SPDX.search(text):
+        return 2, 1.0, 0, re.sub(r"(?i)(?:-only|-or-later|\+)(?![\w.+-])", "", line[1])
+    if best := notices.best(text, similar):
+        return 1, *best
+    return (0, 1.0, 0, RESERVED) if ALL_RIGHTS.search(text) else None
+
+
+def best_notices(files: DataFrame, notices=None, similar: float = SIMILAR) -> DataFrame:
+    """Per path whose text states a licence or reserves all rights: path, own, similarity."""
+    sent = files.sparkSession.sparkContext.broadcast(Notices(notices or known_notices()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            rows = [(path, *found) for path, text in zip(batch.column("path").to_pylist(), batch.column("text").to_pylist())
+                    if (found := stated(text, sent.value, similar))]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["path", "kind", "similarity", "length", "own"])
+
+    found = files.where(F.col("text").rlike(WORDING)).select("path", "text").mapInArrow(
+        run, "path string, kind long, similarity double, length long, own string")
+    return found.groupBy("path").agg(F.max(F.struct("kind", "similarity", "length", "own")).alias("best")).select(
+        "path", "best.own", "best.similarity")
 
 
 def folders(path: Column) -> Column:
@@ -80,8 +145,8 @@ def folders(path: Column) -> Column:
 def file_licences(files: DataFrame, work: Workspace, **options) -> DataFrame:
     """Per row of ``files`` (path, text): path, licence, similarity, inherited_from.
 
-    A file's own notice decides. Without one, the licence file in the nearest
-    folder above does, and ``inherited_from`` names that folder. Files without
+    A file's own notice decides, also one that reserves all rights. Without one,
+    the licence file in the nearest folder above does, and ``inherited_from`` names that folder. Files without
     either, and rows without a path, have a null licence. Of two equally similar
     notices, and of two licence files in a folder, the name that comes last wins.
     """
