@@ -12,8 +12,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near copies, keep the document with the smallest id."""
-    groups = set_join.similar_sets(docs.select(F.col("doc_id").alias("id"), "text"), Workspace(spark, "near_copies"))
+    """Of near copies, which share 80 % of their runs of five words, keep the document with the smallest id."""
+    groups = set_join.similar_sets(docs.select(F.col("doc_id").alias("id"), "text"), Workspace(spark, "near_copies"), n=5, percent=80)
     return docs.join(groups.where("id <> root").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -22,5 +22,13 @@ def test_all_stages(spark, documents, table_dir):
     assert not {100, 101, 102, 103, 104} & {r.doc_id for r in final}
 
 
+def test_copies_just_above_the_bound_are_dropped(spark, documents):
+    words = [f"w{i}" for i in range(1000)]
+    longer = words + [f"x{i}" for i in range(200)]  # 0.833 of the five-word runs are shared
+    too_long = [f"y{i}" for i in range(260)] + words  # 0.79
+    docs = documents([(1, " ".join(words)), (2, " ".join(longer)), (3, " ".join(too_long))])
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {1, 3}
+
+
 def test_no_documents(spark, documents, table_dir):
     assert corpus_pipeline.run(spark, table_dir(documents=documents([]))).count() == 0
