@@ -143,7 +143,7 @@ def folders(path: Column) -> Column:
 
 
 def file_licences(files: DataFrame, work: Workspace, **options) -> DataFrame:
-    """Per row of ``files`` (path, text): path, licence, similarity, inherited_from.
+    """Per row of ``files`` (path, text and any others): the others, path, licence, similarity, inherited_from.
 
     A file's own notice decides, also one that reserves all rights. Without one,
     the licence file in the nearest folder above does, and ``inherited_from`` names that folder. Files without
@@ -158,6 +158,7 @@ def file_licences(files: DataFrame, work: Workspace, **options) -> DataFrame:
     places = files.select(here.alias("here")).distinct().where("here is not null")
     above = (places.select("here", F.explode(F.concat(folders(F.col("here")), F.array("here"))).alias("folder")).join(stated, "folder")
              .groupBy("here").agg(F.max(F.struct(F.length("folder").alias("n"), "folder", "inherited")).alias("up")))
-    out = files.select("path", here.alias("here")).join(own, "path", "left").join(above, "here", "left")
-    return out.select("path", F.coalesce("own", "up.inherited").alias("licence"), "similarity",
+    others = [c for c in files.columns if c not in ("path", "text")]
+    out = files.select(*others, "path", here.alias("here")).join(own, "path", "left").join(above, "here", "left")
+    return out.select(*others, "path", F.coalesce("own", "up.inherited").alias("licence"), "similarity",
                       F.when(F.col("own").isNull(), F.col("up.folder")).alias("inherited_from"))
