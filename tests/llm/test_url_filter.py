@@ -28,6 +28,17 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert out[2].trust > 0 and out[3].distrust > 0 and out[5].distrust == 0
 
 
+def test_a_rule_for_one_folder_or_host_does_not_block_its_domain(spark):
+    rows = [(10 * h + i, f"http://h{h}.example.com/{'de' if i == 0 else 'en'}/{i}", None) for h in range(8) for i in range(8)]
+    rows += [(100 + h, f"http://h{h}.shop.info/", None) for h in range(8)]
+    # hosts that link only to a blocked one are blocked, however many they are
+    rows += [(200 + h, f"http://spam{h}.info/", '<a href="http://bad.net/">x</a>') for h in range(8)] + [(300, "http://bad.net/", None)]
+    rules = (("block", "example.com", "/de/"), ("block", "h0.shop.info", "/"), ("block", "net", "/"))
+    out = judged(spark, rows, rules=rules)
+    blocked = {i for i, r in out.items() if r.verdict == "block"}
+    assert blocked == {10 * h for h in range(8)} | {100} | {200 + h for h in range(8)} | {300}
+
+
 def test_repeated_rows_and_no_rows(spark):
     df = spark.createDataFrame([(1, "http://y.net/", None)] * 2, PAGES)
     assert url_filter.judge_urls(df, Workspace(spark, "urls")).count() == 2
