@@ -27,8 +27,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target weights."""
     taken = mixing.mix_sources(docs, Workspace(spark, "source_mix")).where("taken > 0")
-    # a document at the border of a source's last block comes whole or not at all
-    times = taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")).where("_times > 0").dropDuplicates(["doc_id"])
+    # A document that is taken in part comes whole or not at all, by a draw with that part as its
+    # chance: of many sources with one document each, the right share stays.
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(1 << 30)) / float(1 << 30)
+    times = taken.select("doc_id", F.floor(F.col("taken") / F.col("size") + draw).cast("int").alias("_times")).where("_times > 0").dropDuplicates(["doc_id"])
     return docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
 
 

@@ -22,7 +22,7 @@ from supplyline.session import Workspace
 WEIGHTS = (5, 2, 1)  # of the sources in order of their names, repeating
 SHARE = 1.5  # words taken, as a share of all words
 MOST = 2  # times that any text may be taken
-BLOCK_WORDS = 256
+BLOCK_WORDS = 1  # so that no source is too small to win its share of blocks
 
 
 def word_counts(df: DataFrame, text: str = "text", into: str = "size") -> DataFrame:
@@ -102,10 +102,10 @@ def mix_sources(df: DataFrame, work: Workspace, seed: int = 0, block_words: int
     blocks = F.greatest(F.lit(1), F.round(F.col("source_size") / block_words)).cast("long")
     won = F.least(F.floor(F.col("target") / block_words + 0.5), F.col("blocks") * most)
     at = F.col("before") - F.col("start")
-    last = F.floor(F.col("won") % F.col("blocks") * F.col("source_size") / F.col("blocks"))  # words of the last, partial pass
+    last = F.floor(F.col("won") % F.col("blocks") * (F.col("source_size") / F.col("blocks")))  # words of the last, partial pass
     part = F.greatest(F.lit(0), F.least(F.col("size"), last - at))
     taken = F.floor(F.col("won") / F.col("blocks")) * F.col("size") + part
-    seat = F.floor(at * F.col("blocks") / F.greatest("source_size", F.lit(1)))
+    seat = F.floor(at * (F.col("blocks") / F.greatest("source_size", F.lit(1))))
     shard = F.least(F.lit(shards - 1), F.floor((seat + 0.5) * block_words / F.col("target") * shards))
     return (rows.withColumn("blocks", blocks).withColumn("won", won).withColumn("taken", taken.cast("long"))
             .select("doc_id", "source", "size", "source_size", "target", "taken",

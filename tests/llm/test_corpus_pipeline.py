@@ -1,3 +1,5 @@
+from collections import Counter
+
 import corpus_pipeline
 
 
@@ -30,5 +32,12 @@ def test_copies_just_above_the_bound_are_dropped(spark, documents):
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {1, 3}
 
 
+def test_small_sources_keep_their_share_in_the_mix(spark, documents):
+    docs = documents([(i, "w " * 60, None, f"site{i:03}") for i in range(300)])
+    # of each three sources, targets are 120, 100 and 50 words
+    kept = Counter(r.doc_id % 3 for r in corpus_pipeline.mix(spark, docs, "").collect())
+    assert kept[0] + kept[1] + kept[2] > 400 and 60 <= kept[2] <= 105
+
+
 def test_no_documents(spark, documents, table_dir):
     assert corpus_pipeline.run(spark, table_dir(documents=documents([]))).count() == 0

@@ -40,6 +40,12 @@ def test_taken_words_meet_the_targets(spark, documents, table_dir):
         assert abs(taken[s] - target[s]) <= 1.5 * mixing.BLOCK_WORDS
 
 
+def test_sources_of_one_short_text_get_their_target(spark, documents):
+    docs = documents([(0, "w " * 5000, None, "a"), (1, "w " * 60, None, "b"), (2, "w " * 100, None, "c"), (3, "w", None, "d")])
+    out = {r.doc_id: r for r in mixing.mix_sources(docs, Workspace(spark, "mix")).collect()}
+    assert all(abs(r.taken - r.target) <= 0.5 for r in out.values()) and [out[i].taken for i in (1, 2, 3)] == [120, 200, 2]
+
+
 def test_repeated_rows_and_no_rows(spark, documents):
     docs = documents([(1, "a b c", None, "x")] * 3)
     assert [r["size"] for r in mixing.mix_sources(docs, Workspace(spark, "mix")).collect()] == [3, 3, 3]
