@@ -24,6 +24,7 @@ from supplyline.llm.words import mix, small_batches
 ORDER = 4  # characters an n-gram has at most
 SAMPLE_TEXTS = 400  # labelled texts per language that a model learns from, about
 SAMPLE_CHARS = 50_000  # longer texts are not sampled, so that the sample has a bound
+TRUSTED = 0.95  # share of the labelled texts that set the limit for rejection; the strangest may have wrong labels
 UNDETERMINED = "und"
 GRAM_BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -128,7 +129,7 @@ class Model:
     grams: list[Lookup]  # log-probabilities by length of the n-gram
     contexts: list[Lookup]  # log back-off shares by length of the n-gram whose context it is
     unknown: float  # log-probability of a character never seen
-    usual: np.ndarray | None = None  # mean cross-entropy of each language's own texts
+    usual: np.ndarray | None = None  # median cross-entropy of each language's own texts
     strange: float = math.inf  # excess over it from which a text is rejected
     sharpness: float = 10.0  # turns differences of cross-entropy into a probability
 
@@ -172,8 +173,9 @@ def learn(counts: dict[str, Counter]) -> Model:
 def calibrate(model: Model, entropies: np.ndarray, n_letters: np.ndarray, truth: np.ndarray) -> None:
     """Set the usual entropies, the limit for rejection and the sharpness from labelled texts."""
     own = entropies[np.arange(len(truth)), truth]
-    model.usual = np.array([own[truth == i].mean() if (truth == i).any() else own.mean() for i in range(len(model.languages))])
-    model.strange = 2 * max(5.0, float(np.max(model.excess(own, truth, n_letters), initial=0)))
+    model.usual = np.array([np.median(own[truth == i] if (truth == i).any() else own) for i in range(len(model.languages))])
+    excess = model.excess(own, truth, n_letters)
+    model.strange = 2 * max(5.0, float(np.quantile(excess, TRUSTED)) if len(excess) else 0.0)
 
     def loss(sharpness: float) -> float:
         scaled = -sharpness * (entropies - own[:, None])

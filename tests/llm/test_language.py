@@ -39,6 +39,19 @@ def test_held_out_accuracy(spark):
     assert out.count() == truth.count()
 
 
+def test_a_few_wrong_labels_do_not_switch_rejection_off(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    greek = "Η γάτα κάθεται στο χαλί και κοιτάζει τον κήπο από το παράθυρο του σπιτιού. " * 3
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. " * 3
+    wrong = spark.createDataFrame([(10**6 + i, greek, "en") for i in range(8)], "doc_id long, text string, lang string")
+    new = spark.createDataFrame([(1, polish), (2, "Всички хора се раждат свободни и равни по достойнство и права. " * 3)], "doc_id long, text string")
+    model = language.fit(docs.union(wrong))
+    assert model.strange < 40
+    assert not any(r.accepted for r in language.predict(new, model).collect())
+    own = language.predict(docs.where("lang is not null and text is not null"), model).where("lang_pred <> 'und'")
+    assert own.where("accepted").count() > 0.99 * own.count()
+
+
 def test_odd_rows(spark, documents):
     docs = documents([(1, None), (2, ""), (3, "12 $$ \n"), (4, "the cat"), (4, "the cat"), (5, "ein hund " * 9000)])
     train = documents([(i, "the cat sat on a mat", "en") for i in range(9)] + [(10 + i, "ein hund und ein haus", "de") for i in range(9)])
