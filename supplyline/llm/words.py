@@ -93,8 +93,10 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
-def split_words(column: pa.Array) -> Words:
+def split_words(column: pa.Array, read_as: np.ndarray | None = None) -> Words:
+    """The words of each text; ``read_as`` names the byte that each of the 256 byte values counts as."""
     data, offsets = column_bytes(column)
+    data = data if read_as is None else read_as[data]
     word = ~BLANKS[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True

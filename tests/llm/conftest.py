@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -21,3 +23,8 @@ def table_dir(tmp_path):
             df.write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
         return str(tmp_path)
     return write
+
+
+@pytest.fixture(scope="session")
+def larger_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
