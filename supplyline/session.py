@@ -79,6 +79,7 @@ class Workspace:
         base = root or shared_dir(spark)
         self.spark = spark
         self.root = f"{base}/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -89,4 +90,11 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._written.add(name)
         return self.spark.read.parquet(self.path(name))
+
+    def drop(self, name: str) -> None:
+        """Delete a table that :meth:`write` made here, once nothing will read it again."""
+        self._written.remove(name)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
