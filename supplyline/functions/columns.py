@@ -1,13 +1,18 @@
 """Column-level building blocks.
 
-Everything here returns a :class:`pyspark.sql.Column` made of built-in
-functions, so it runs inside whole-stage code generation on the executors.
+Everything here returns a :class:`pyspark.sql.Column`. All but :func:`composed`
+are made of built-in functions, so they run inside whole-stage code generation
+on the executors.
 """
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters that form input is stripped of at both ends: space, tab,
 # newline, carriage return, NUL and vertical tab.
@@ -43,6 +48,12 @@ def strip_form_text(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(FORM_BLANKS))
 
 
+@F.arrow_udf(T.StringType())
+def composed(text: pa.Array) -> pa.Array:
+    """Text with its characters composed (Unicode NFC), which Spark has no function for."""
+    return pa.array([value if value is None else normalize("NFC", value) for value in text.to_pylist()], pa.string())
+
+
 def strip_form_value(value: str | None) -> str | None:
     """The same stripping for a single argument handed to a job."""
     return None if value is None else value.strip(FORM_BLANKS)

@@ -46,12 +46,12 @@ def labelled_shipments(shipments: DataFrame, orphans: dict[str, DataFrame]) -> D
     return flagged.select(*SHIPMENT_COLUMNS, reason.alias("reason"))
 
 
-def written_orphans(t: SupplyTables, ws: Workspace) -> dict[str, DataFrame]:
-    """The unknown ids per column, written first (one folder per column):
-    their real (usually tiny) size is then known when the fact table is
+def written_orphans(t: SupplyTables, ws: Workspace, dims: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The ids per column that are not in ``dims`` (by default the reference
+    tables), written first (one folder per column): their real (usually tiny) size is then known when the fact table is
     planned, so each is joined by broadcast without a shuffle when small and
     by sort-merge otherwise."""
-    dims = {col: t.read(table).select(col) for col, table, _ in ID_CHECKS}
+    dims = dims or {col: t.read(table).select(col) for col, table, _ in ID_CHECKS}
     orphan_keys_by_column(t.shipments, dims).select("id", "col") \
         .write.mode("errorifexists").partitionBy("col") \
         .parquet(ws.path("orphan_ids"))

@@ -91,7 +91,9 @@ class Workspace:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
         self._written.add(name)
-        return self.spark.read.parquet(self.path(name))
+        # a partitioned table without rows has no file to read a schema from
+        reader = self.spark.read.schema(df.schema) if partition_by else self.spark.read
+        return reader.parquet(self.path(name))
 
     def drop(self, name: str) -> None:
         """Delete a table that :meth:`write` made here, once nothing will read it again."""
