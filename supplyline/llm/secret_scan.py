@@ -15,7 +15,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from supplyline.llm.words import small_batches
 from supplyline.session import Workspace
@@ -131,10 +131,27 @@ def with_findings(df: DataFrame, ledger: DataFrame, blob: Column, into: str = "f
             .withColumn(into, F.coalesce(kept, F.array().cast(FOUND))).drop("_blob", "_found"))
 
 
+def hide(text: str, starts: list[int], ends: list[int]) -> str:
+    """``text`` with asterisks from each start to its end; starts ascend, stretches may overlap."""
+    out, at = [], 0
+    for start, end in zip(starts, ends):
+        start = max(start, at)
+        if end > start:
+            out += [text[at:start], "*" * (end - start)]
+            at = end
+    return "".join([*out, text[at:]])
+
+
+@F.arrow_udf(T.StringType())
+def _hidden(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    rows = zip(texts, starts, ends)
+    return pa.array([hide(t.as_py(), a.as_py(), b.as_py()) if t.is_valid else None for t, a, b in rows], pa.string())
+
+
 def redact(text: Column, found: Column) -> Column:
     """``text`` with every finding overwritten by as many asterisks."""
-    return F.aggregate(found, text, lambda out, x: F.overlay(
-        out, F.repeat(F.lit("*"), x["end"] - x["start"]), x["start"] + 1, x["end"] - x["start"]))
+    starts, ends = (F.transform(found, lambda x: x[c]) for c in ("start", "end"))
+    return F.coalesce(_hidden(F.when(F.size(found) > 0, text), starts, ends), text)
 
 
 def joined(found: Column) -> Column:

@@ -1,3 +1,4 @@
+import pytest
 import hashlib
 import re
 
@@ -54,3 +55,15 @@ def test_redaction_keeps_length_and_other_text(spark, documents, tmp_path):
 
 def test_no_rows(spark, documents, table_dir):
     assert scan.secret_report(spark, table_dir(documents=documents([]))).count() == 0
+
+
+@pytest.mark.parametrize("spans,expected", [
+    ([], "0123456789"), ([(0, 10)], "*" * 10), ([(2, 4), (3, 6), (3, 5), (8, 9)], "01****67*9"), ([(1, 9), (2, 3)], "0********9")])
+def test_overlapping_findings_are_hidden_once(spans, expected):
+    assert scan.hide("0123456789", [a for a, _ in spans], [b for _, b in spans]) == expected
+
+
+def test_a_text_full_of_findings_is_redacted_in_one_pass(spark, documents, tmp_path):
+    docs = documents([(1, " ".join(f"{i:032x}" for i in range(100_000)))])  # made up for the test
+    found = scan.with_findings(docs, scan.update_ledger(docs, f"{tmp_path}/ledger"), scan.blob_of("text"))
+    assert set(found.select(scan.redact(found.text, found.found)).first()[0]) == {"*", " "}
