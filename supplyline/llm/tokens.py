@@ -28,6 +28,9 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # a text may be cut between the two without changing its ids.
 SAFE_CUT = re.compile(r"[!-~](?=[ \n])")
 PIECE_CHARS = 100_000
+# The pattern tries every length of a run of blanks, which is too deep for very
+# long runs. All of such a run is one match, but for a last blank before a visible sign.
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % PIECE_CHARS)
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -50,6 +53,19 @@ def pieces(text: str, limit: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+def encode(bpe: tiktoken.Encoding, text: str) -> list[int]:
+    """The token ids of a text of any length."""
+    if len(text) <= PIECE_CHARS:
+        return bpe.encode_ordinary(text)
+    ids, start = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += [i for piece in pieces(text[start:run.start()]) for i in bpe.encode_ordinary(piece)]
+        ids += bpe._encode_single_piece(text[run.start():end])
+        start = end
+    return ids + [i for piece in pieces(text[start:]) for i in bpe.encode_ordinary(piece)]
+
+
 @functools.lru_cache(4)
 def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
@@ -90,13 +106,8 @@ def encode_texts(df: DataFrame, text: str = "text", into: str = "token_ids", ran
     """
     table = _shipped(df.sparkSession, ranks)
 
-    def ids(value: str | None) -> list[int]:
-        bpe = encoding(table.value)
-        if value is None or len(value) <= PIECE_CHARS:
-            return bpe.encode_ordinary(value or "")
-        return [i for piece in pieces(value) for i in bpe.encode_ordinary(piece)]
-
-    return _with_column(df, into, T.ArrayType(T.IntegerType()), text, pa.list_(pa.int32()), ids)
+    return _with_column(df, into, T.ArrayType(T.IntegerType()), text, pa.list_(pa.int32()),
+                        lambda value: encode(encoding(table.value), value or ""))
 
 
 def decode_ids(df: DataFrame, ids: str = "token_ids", into: str = "decoded", ranks: str | None = None) -> DataFrame:
