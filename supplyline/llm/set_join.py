@@ -27,6 +27,7 @@ WORDS = 4  # in an n-gram
 PERCENT = 85  # of the union that two linked sets share at least
 COMMON = 32  # sets that an n-gram occurs in from which it counts as common
 MOST_COMMON = 1 << 20  # common n-grams whose exact counts order the index; others follow their hashes
+PART = 32 << 20  # bytes of text whose n-grams are counted together, at most about
 SPREAD = 256  # pairs that one copy of a set's n-grams is compared in, about
 BITS = 512
 LOW = np.uint64((1 << 40) - 1)
@@ -68,7 +69,7 @@ def repeated_grams(texts: DataFrame, n: int, parts: int) -> DataFrame:
     so even an n-gram of every text is sent once a slice.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 16 << 20):
+        for batch in small_batches(batches, "text"):
             grams, times = np.unique(gram_sets(batch.column("text"), n)[0], return_counts=True)
             part = part_of(grams, parts)
             order = np.argsort(part, kind="stable")
@@ -185,7 +186,8 @@ def similar_sets(texts: DataFrame, work: Workspace, n: int = WORDS, percent: int
     Texts without words, null ones too, are linked with nothing. Equal sets are
     compared once. Rows without an id are never linked and have no root.
     """
-    parts = 16 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text")).alias("bytes")).first().bytes or 0
+    parts = max(16 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART)
     counted = work.write(repeated_grams(texts, n, parts), "repeated")
     often = counted.where(F.col("n") >= COMMON).orderBy(F.desc("n"), "hash").limit(MOST_COMMON).toArrow()
     hashes, times = often["hash"].to_numpy().view(np.uint64), often["n"].to_numpy()

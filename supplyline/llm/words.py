@@ -6,7 +6,6 @@ A word is a run of bytes other than the blanks 0x20 and 0x09-0x0D. All hashes ar
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,16 +36,16 @@ FOLDED_KEYS = BYTE_KEYS.copy()  # A-Z count as a-z
 FOLDED_KEYS[ord("A"):ord("Z") + 1] = BYTE_KEYS[ord("a"):ord("z") + 1]
 
 
-@functools.lru_cache(8)
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+_tables: dict[int, np.ndarray] = {}  # per base, the powers computed so far
 
 
 def powers(base: int, n: int) -> np.ndarray:
     """base^0 .. base^(n-1) modulo 2^64."""
-    return _powers(base, 1 << max(16, (n - 1).bit_length()))[:n]
+    if n > len(_tables.get(base, ())):
+        table = np.full(1 << max(16, (n - 1).bit_length()), base, np.uint64)
+        table[0] = 1
+        _tables[base] = np.cumprod(table, dtype=np.uint64)
+    return _tables[base][:n]
 
 
 def range_hashes(values: np.ndarray, base: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
