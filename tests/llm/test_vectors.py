@@ -75,6 +75,34 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in out} == want and len(out) == len(want)
 
 
+def test_negative_ids_are_candidates(spark):
+    rows = [(0, [1.0, 0.0], 1), (-1, [3.0, 0.0], 1), (-7, [2.0, 0.0], 1), (5, [1.0, 1.0], 1)]
+    out = vector_search.search(spark.createDataFrame(rows, SHAPE), F.col("vec_id") == 0, Workspace(spark, "s")).collect()
+    assert [(r["rank"], r.vec_id) for r in sorted(out, key=lambda r: r["rank"])] == [(1, -1), (2, -7), (3, 5)]
+
+
+def test_queries_skip_subtrees_that_cannot_win(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SUBTREE", 40)
+    asked, ask = [], vector_search.ask
+
+    def watched(*args):
+        asked.append(ask(*args))
+        return asked[-1]
+
+    monkeypatch.setattr(vector_search, "ask", watched)
+    draw = np.random.default_rng(2)
+    centres = draw.normal(size=(20, 16))
+    centres *= 3 / np.linalg.norm(centres, axis=1)[:, None]
+    m = centres[np.arange(2000) % 20] + draw.normal(size=(2000, 16)) * 0.02
+    df = spark.createDataFrame([(i, [float(np.float32(x)) for x in v], 1) for i, v in enumerate(m)], SHAPE)
+    out = vector_search.search(df, F.col("vec_id") % 50 == 0, Workspace(spark, "s")).collect()
+    whole = np.floor(m.astype(np.float32).astype(float) * 256).astype(int)
+    for q in range(0, 2000, 50):
+        best = sorted((i for i in range(2000) if i != q), key=lambda i: (-(whole[i] @ whole[q]), i))[:5]
+        assert [r.vec_id for r in sorted((r for r in out if r.query_id == q), key=lambda r: r["rank"])] == best
+    assert asked[0].count() == 40 and asked[1].count() < 0.3 * 40 * 50  # of 50 subtrees
+
+
 def test_search_in_few_rows(spark):
     ask = lambda rows: vector_search.search(spark.createDataFrame(rows, SHAPE), F.col("vec_id") % 50 == 0, Workspace(spark, "s")).collect()
     assert ask([]) == [] and ask([(50, [1.0], 1)]) == []
