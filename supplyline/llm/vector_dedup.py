@@ -1,8 +1,9 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
 Each vector is described by its nearest reference points, in order. Inverted
-lists hold, for each reference point, the vectors that name it. Vectors on a
-common list that share enough reference points are compared exactly.
+lists hold, for each pair of reference points, the vectors that name both, so
+only vectors that share two ever meet. These are compared exactly. The number of
+reference points grows with the table, which keeps the lists short.
 """
 
 from __future__ import annotations
@@ -15,42 +16,49 @@ from supplyline.llm.components import components
 from supplyline.llm.vectors import as_column, matrix, usable
 from supplyline.session import Workspace
 
-PIVOTS = 64  # reference points, drawn from the vectors; 64 fit one bit mask
-SAMPLE = 4096  # vectors that they are chosen from
+LEAST_PIVOTS, MOST_PIVOTS = 64, 4096  # reference points, drawn from the vectors
+PER_PIVOT = 1024  # vectors for which there is one, within these limits
 APART = 0.8  # cosine that two reference points stay below
 NEAREST = 6  # that describe a vector
-SHARED = 2  # that two vectors must have in common to be compared
 BLOCK = 1024  # vectors of a list that one task compares with as many others
+SHORT = 8192  # entries of lists of a single block that are handled together, about
 
 
-def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
+def units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    rows = matrix(vectors)
+    return rows / np.sqrt((rows ** 2).sum(1))[:, None]
+
+
+def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     """At most ``count`` unit vectors that are far from each other, from a bounded sample.
 
     A large group of near copies supplies only one of them. With several, its
     members would each be nearest to other ones and share too few.
     """
-    rows = vectors.groupBy("unit").agg(F.min("id").alias("id")).orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("unit").toArrow()
+    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(max(4096, 4 * count)).select("vector").toArrow()
     if not len(rows):
         return np.zeros((0, 0))
-    units = matrix(rows["unit"])
-    free, chosen = np.ones(len(units), bool), []
+    drawn = units(rows["vector"])
+    free, chosen = np.ones(len(drawn), bool), []
     while free.any() and len(chosen) < count:
         chosen.append(int(free.argmax()))
-        free &= units @ units[chosen[-1]] < APART
+        free &= drawn @ drawn[chosen[-1]] < APART
         free[chosen[-1]] = False
-    return units[chosen]
+    return drawn[chosen]
 
 
 def describe(vectors: DataFrame, pivots: np.ndarray, nearest: int = NEAREST) -> DataFrame:
-    """Add ``pivots``: the indexes of the nearest reference points, nearest first."""
-    shape = vectors.select("*", F.array().cast("array<int>").alias("pivots")).schema
+    """Add ``pivots``, the indexes of the nearest reference points, nearest first, and ``lists``, a number for each pair of them."""
+    shape = vectors.select("*", F.array().cast("array<int>").alias("pivots"), F.array().cast("array<long>").alias("lists")).schema
     sent = vectors.sparkSession.sparkContext.broadcast(pivots)
 
     def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                near = np.argsort(-(matrix(batch.column("unit")) @ sent.value.T), axis=1, kind="stable")[:, :nearest]
-                yield pa.RecordBatch.from_arrays([*batch.columns, as_column(near.astype(np.int32), pa.int32())], shape.names)
+        for batch in filter(len, batches):
+            near = np.argsort(-(units(batch.column("vector")) @ sent.value.T), axis=1, kind="stable")[:, :nearest]
+            one, other = np.triu_indices(near.shape[1], 1) if near.shape[1] > 1 else ([0], [0])
+            ascending = np.sort(near, axis=1)
+            lists = ascending[:, one] * len(sent.value) + ascending[:, other]
+            yield pa.RecordBatch.from_arrays([*batch.columns, as_column(near.astype(np.int32), pa.int32()), as_column(lists, pa.int64())], shape.names)
 
     return vectors.mapInArrow(run, shape)
 
@@ -67,27 +75,28 @@ def local_roots(linked: np.ndarray) -> np.ndarray:
         root = new
 
 
-def compare(table: pa.Table, pivot: int, threshold: float, shared: int) -> tuple[np.ndarray, np.ndarray]:
+def compare(side: np.ndarray, copies: np.ndarray, ids: np.ndarray, near: np.ndarray, vectors: np.ndarray,
+            first: int, second: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Links (counting copies) and a linked root id for each row of one pair of blocks.
 
-    A pair of vectors counts only on the list of the first reference point they
-    share, so no pair counts twice.
+    ``vectors`` have length 1, ``near`` has their reference points. A pair of
+    vectors counts only on the list of the ``first`` and ``second`` reference
+    point that they share, so no pair counts twice.
     """
-    side, copies, ids = (table[c].to_numpy() for c in ("side", "copies", "id"))
-    masks = np.bitwise_or.reduce(np.uint64(1) << matrix(table["pivots"], np.uint64), axis=1)
-    common = masks[:, None] & masks[None, :]
-    first = (common & (~common + np.uint64(1))) == np.uint64(1 << pivot)
-    linked = first & (np.bitwise_count(common) >= shared)
+    row, place = np.nonzero((near < second) & (near != first))
+    lower = np.unique(near[row, place], return_inverse=True)[1]
+    named = np.zeros((len(near), lower.max(initial=-1) + 1), np.float32)
+    named[row, lower] = 1
+    linked = named @ named.T == 0  # no lower one is shared
     if (side != 0).any():
         linked &= side[:, None] != side[None, :]  # pairs within a block are compared elsewhere
     np.fill_diagonal(linked, False)
     some = np.flatnonzero(linked.any(1))
-    unit = matrix(table["unit"])[some]
-    linked[np.ix_(some, some)] &= unit @ unit.T >= threshold
+    linked[np.ix_(some, some)] &= vectors[some] @ vectors[some].T >= threshold
     return linked @ copies, ids[local_roots(linked)]
 
 
-def link_vectors(vectors: DataFrame, work: Workspace, threshold: float = 0.93, shared: int = SHARED) -> DataFrame:
+def link_vectors(vectors: DataFrame, work: Workspace, threshold: float = 0.93) -> DataFrame:
     """Per row of ``vectors`` (vec_id, embedding, label): n_links, component_id, kept.
 
     Vectors are linked when their labels are equal and not null and their cosine
@@ -95,37 +104,46 @@ def link_vectors(vectors: DataFrame, work: Workspace, threshold: float = 0.93, s
     null or non-finite component link with nothing. Repeated vectors are
     compared once and count as often as they occur.
     """
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    rows = work.write(vectors.select("vec_id", "label", F.when(usable("embedding") & (norm > 0) & F.col("label").isNotNull(),
-                                     F.transform("embedding", lambda x: x.cast("double") / norm)).alias("unit")), "rows")
-    classes = rows.where("unit is not null").groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    pivots = choose_pivots(rows.where("unit is not null").select(F.col("vec_id").alias("id"), "unit"))
+    some = usable("embedding") & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull()
+    rows = vectors.select("vec_id", "label", F.when(some, F.col("embedding")).alias("vector"))
+    classes = work.write(rows.where("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct")
+    pivots = choose_pivots(classes, min(MOST_PIVOTS, max(LEAST_PIVOTS, classes.count() // PER_PIVOT)))
     if not len(pivots):
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    shared = min(shared, len(pivots))
     classes = work.write(describe(classes, pivots), "classes")
 
-    lists = classes.withColumn("pivot", F.explode("pivots"))
-    sizes = lists.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = lists.join(sizes, ["label", "pivot"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    lists = classes.withColumn("list", F.explode("lists")).drop("lists")
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    sizes = work.write(lists.groupBy("label", "list").agg(F.count("*").alias("n"), blocks).where("n > 1"), "sizes")
+    together = (sizes.agg(F.sum("n").alias("n")).first().n or 0) // SHORT + 1
+    task = F.when(F.col("blocks") > 1, F.col("list")).otherwise(-1 - F.pmod(F.xxhash64("list"), F.lit(together))).alias("task")
+    placed = (lists.join(sizes.select("label", "list", "blocks", task), ["label", "list"])
+              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
     # each pair of blocks is one group: (i, i) within a block, (i, j) between two
     pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "label", "pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+        "label", "task", "list", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
         F.when(F.col("block") > F.col("other"), 1).when(F.col("block") < F.col("other"), 2).otherwise(0).alias("side"),
-        "id", "copies", "unit", "pivots")
+        "id", "copies", "vector", "pivots")
+
+    count = len(pivots)
 
-    def run(key, table):
-        links, root = compare(table, key[1].as_py(), threshold, shared)
+    def run(table):
+        order = np.argsort(table["list"].to_numpy(), kind="stable")
+        side, copies, ids, lists = (table[c].to_numpy()[order] for c in ("side", "copies", "id", "list"))
+        near, vectors = matrix(table["pivots"], np.int64)[order], units(table["vector"])[order]
+        cuts, links, roots = [0, *(np.flatnonzero(np.diff(lists)) + 1), len(lists)], np.zeros(len(ids), np.int64), ids.copy()
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            links[a:b], roots[a:b] = compare(side[a:b], copies[a:b], ids[a:b], near[a:b], vectors[a:b], *divmod(lists[a], count), threshold)
         some = links > 0
-        return pa.table({"id": table["id"].to_numpy()[some], "links": links[some].astype(np.int64), "root": root[some]})
+        return pa.table({"id": ids[some], "links": links[some], "root": roots[some]})
 
-    found = work.write(pairs.groupBy("label", "pivot", "i", "j").applyInArrow(run, "id long, links long, root long"), "links")
+    found = work.write(pairs.groupBy("label", "task", "i", "j").applyInArrow(run, "id long, links long, root long"), "links")
     roots = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")), work)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = (classes.select("label", "unit", "id", "copies").join(links, "id", "left")
+    classes = (classes.select("label", "vector", "id", "copies").join(links, "id", "left")
                .join(roots.withColumnRenamed("node", "id"), "id", "left")
-               .select("label", "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("root", "id").alias("root")))
-    return rows.join(classes, ["label", "unit"], "left").select(
+               .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("root", "id").alias("root")))
+    return rows.join(classes, ["label", "vector"], "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"),
         F.coalesce(F.col("vec_id") == F.coalesce("root", "vec_id"), F.lit(True)).alias("kept"))
 
