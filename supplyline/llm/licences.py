@@ -149,6 +149,7 @@ def file_licences(files: DataFrame, work: Workspace, **options) -> DataFrame:
     the licence file in the nearest folder above does, and ``inherited_from`` names that folder. Files without
     either, and rows without a path, have a null licence. Of two equally similar
     notices, and of two licence files in a folder, the name that comes last wins.
+    Old columns with the names of new ones are replaced.
     """
     own = work.write(best_notices(files.where("path is not null"), **options), "own")
     here = F.element_at(folders(F.col("path")), -1)
@@ -158,7 +159,9 @@ def file_licences(files: DataFrame, work: Workspace, **options) -> DataFrame:
     places = files.select(here.alias("here")).distinct().where("here is not null")
     above = (places.select("here", F.explode(F.concat(folders(F.col("here")), F.array("here"))).alias("folder")).join(stated, "folder")
              .groupBy("here").agg(F.max(F.struct(F.length("folder").alias("n"), "folder", "inherited")).alias("up")))
-    others = [c for c in files.columns if c not in ("path", "text")]
-    out = files.select(*others, "path", here.alias("here")).join(own, "path", "left").join(above, "here", "left")
-    return out.select(*others, "path", F.coalesce("own", "up.inherited").alias("licence"), "similarity",
-                      F.when(F.col("own").isNull(), F.col("up.folder")).alias("inherited_from"))
+    others = [c for c in files.columns if c not in ("path", "text", "licence", "similarity", "inherited_from")]
+    out = (files.select(*others, "path", here.alias("_here"))
+           .join(own.select("path", F.col("own").alias("_own"), F.col("similarity").alias("_similarity")), "path", "left")
+           .join(above.select(F.col("here").alias("_here"), F.col("up").alias("_up")), "_here", "left"))
+    return out.select(*others, "path", F.coalesce("_own", "_up.inherited").alias("licence"), F.col("_similarity").alias("similarity"),
+                      F.when(F.col("_own").isNull(), F.col("_up.folder")).alias("inherited_from"))

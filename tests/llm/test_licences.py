@@ -66,3 +66,11 @@ def test_reserved_rights_are_not_overridden_by_the_folder(spark):
 def test_repeated_rows_and_no_rows(spark):
     assert len(found(spark, [("a", "Released under the MIT License.")] * 2)) == 2
     assert found(spark, []) == []
+
+
+def test_columns_with_the_names_of_results_and_of_steps(spark):
+    files = spark.createDataFrame([("LICENSE", "Released under the MIT License."), ("a.txt", "text")], "path string, text string")
+    files = files.selectExpr("*", "1 AS here", "2 AS own", "3 AS up", "4 AS licence", "5 AS similarity", "6 AS inherited_from", "7 AS folder")
+    out = licences.file_licences(files, Workspace(spark, "licences"))
+    assert out.columns == ["here", "own", "up", "folder", "path", "licence", "similarity", "inherited_from"]
+    assert {(r.path, r.licence, r.here, r.own, r.up, r.folder) for r in out.collect()} == {("LICENSE", "MIT", 1, 2, 3, 7), ("a.txt", "MIT", 1, 2, 3, 7)}
