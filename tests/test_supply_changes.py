@@ -21,7 +21,7 @@ from tests.oracle import data_dir
 BLANKS = " \t\n\r\x00\x0b"
 JOBS = [history.supplier_history, history.request_context, matching.standardize_cities, matching.merge_duplicate_suppliers,
         matching.screen_supplier_requests, planning.consolidate_suppliers, planning.plan_supplier_replacements,
-        planning.plan_part_substitutes, quarantine.revalidate_shipments, quarantine.quarantine_outsized_shipments]
+        planning.plan_part_substitutes, planning.parts_used_together, quarantine.revalidate_shipments, quarantine.quarantine_outsized_shipments]
 
 
 @pytest.fixture(scope="module")
