@@ -1,5 +1,8 @@
+import random
 from collections import defaultdict
 
+import pytest
+
 from supplyline.llm import mixing
 from supplyline.session import Workspace
 
@@ -50,3 +53,39 @@ def test_repeated_rows_and_no_rows(spark, documents):
     docs = documents([(1, "a b c", None, "x")] * 3)
     assert [r["size"] for r in mixing.mix_sources(docs, Workspace(spark, "mix")).collect()] == [3, 3, 3]
     assert mixing.mix_sources(documents([]), Workspace(spark, "mix")).count() == 0
+
+
+def one_by_one(claims):
+    """Give each block to the source with the highest quotient."""
+    won = {source: 0 for source, _, _ in claims}
+    for _ in range(min(round(sum(ideal for _, ideal, _ in claims)), sum(most for _, ideal, most in claims if ideal))):
+        open_ = [(-ideal / (2 * won[source] + 1), source) for source, ideal, most in claims if won[source] < most and ideal]
+        won[min(open_)[1]] += 1
+    return won
+
+
+@pytest.mark.parametrize("kind", ["mixed", "tiny", "equal", "full", "none"])
+def test_awards_equal_a_plain_loop(spark, kind):
+    draw = random.Random(kind)
+    ideal = {"mixed": lambda: draw.choice([0.0, 0.3, 2.5, draw.random() * 90]), "tiny": lambda: 0.2 + draw.random() / 9, "equal": lambda: 1.25,
+             "full": lambda: 5.0 + draw.random(), "none": lambda: 0.0}[kind]
+    claims = [(f"s{i:02}", ideal(), 5 if kind == "full" else 200) for i in range(40)]
+    work = Workspace(spark, "awards")
+    awards = work.write(mixing.award_blocks(spark.createDataFrame(claims, "source string, ideal double, most long"), work), "awards")
+    assert {r.source: r.won for r in awards.collect()} == one_by_one(claims)
+
+    quotas = {r.source: (r.won, r.quotas) for r in mixing.shard_quotas(awards, 7, work).collect()}
+    assert len(quotas) == 40 and all(sum(q) == won and max(q) - min(q) <= 1 for won, q in quotas.values())
+    shards = [sum(q[i] for _, q in quotas.values()) for i in range(7)]
+    assert max(shards) - min(shards) <= 1
+
+
+def test_shards_hold_all_sources_in_proportion(spark, documents):
+    docs = documents([(i, "w " * 40, None, "ab"[i % 4 == 0]) for i in range(2000)])
+    rows = mixing.mix_sources(docs, Workspace(spark, "mix"), block_words=8, shards=5, share=0.5).where("taken > 0").collect()
+    held = defaultdict(int)
+    for r in rows:
+        held[r.source, r.first_shard] += 1
+    for source in "ab":  # nothing is repeated at this share, so first copies are all there is
+        counts = [held[source, shard] for shard in range(5)]
+        assert min(counts) > 40 and max(counts) - min(counts) <= 2
