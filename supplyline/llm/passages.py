@@ -1,9 +1,10 @@
 """Remove passages that an earlier text already has.
 
-Windows of words are tested level by level. At half the full length only one
-window in each neighbourhood is looked at, the one with the lowest hash, which
-equal passages choose alike. Those that occur once are dropped with all that
-contains them; the others are extended to twice their length and compared.
+Windows of words are tested level by level, from a quarter of the full length.
+At each shorter length only one window in each neighbourhood is looked at, the
+one with the lowest hash, which equal passages choose alike. Those that occur
+once are dropped with all that contains them; only what contains one that is
+repeated is looked at in twice the length, and at the full length compared.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from supplyline.llm.repeats import Repeats, repeats
 from supplyline.llm.words import WORD_BASE, Words, range_hashes, small_batches, split_words
 
-WINDOW = 20  # words; an even number
+WINDOW = 20  # words; a multiple of 4
 
 
 def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -30,44 +31,75 @@ def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return out
 
 
+def extend(least: np.ndarray, width: int, chosen: np.ndarray) -> np.ndarray:
+    """Whether each place holds the lowest value, ``least[i]``, of some chosen range [i, i + width)."""
+    limit = np.zeros(len(least) + 2 * (width - 1), np.uint64)
+    limit[chosen + width - 1] = least[chosen]
+    return sliding(limit, width, np.maximum)
+
+
 class Windows:
-    """Windows of ``length`` words that lie within one text, for many texts at once."""
+    """Windows of ``length`` words that lie within one text, for many texts at once.
+
+    A window's anchor is the one of half its length with the lowest hash in it;
+    that has an anchor of its own, a quarter as long as the window.
+    """
 
     def __init__(self, words: Words, length: int):
-        self.words, self.length, self.half = words, length, length // 2
-        hashes, n = words.hashes(), len(words.starts)
-        text = np.repeat(np.arange(len(words.counts)), words.counts)
-        self.starts = np.flatnonzero(np.arange(n) + length <= words.first[text + 1]) if n else np.zeros(0, int)
-        self.hashes, self.text = hashes, text
+        self.words, self.length = words, length
+        self.hashes, n = words.hashes(), len(words.starts)
+        self.text = np.repeat(np.arange(len(words.counts)), words.counts)
+        self.starts = np.flatnonzero(np.arange(n) + length <= words.first[self.text + 1]) if n else np.zeros(0, int)
         if len(self.starts):
-            at = np.arange(n - self.half + 1)
-            self.halves = range_hashes(hashes, WORD_BASE, at, at + self.half)
-            self.least = sliding(self.halves, length - self.half + 1, np.minimum)
+            self.halves, self.half_anchors = self.level(length // 2, length)
+
+    def level(self, part: int, whole: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all ranges of ``part`` words, and the lowest one in each range of ``whole`` words."""
+        at = np.arange(len(self.hashes) - part + 1)
+        hashes = range_hashes(self.hashes, WORD_BASE, at, at + part)
+        return hashes, sliding(hashes, whole - part + 1, np.minimum)
 
     def anchors(self) -> np.ndarray:
-        """Hashes of the half-length windows that are the lowest in some full window, one per place."""
+        """Where the anchors of all windows start."""
+        width = self.length - self.length // 2 + 1
+        return np.flatnonzero(self.halves <= extend(self.half_anchors, width, self.starts))
+
+    def quarters(self) -> np.ndarray:
+        """Hashes of the anchors' own anchors, one per place."""
         if not len(self.starts):
             return np.zeros(0, np.uint64)
-        reach = self.length - self.half
-        limit = np.zeros(len(self.halves) + reach, np.uint64)
-        limit[self.starts + reach] = self.least[self.starts]
-        return self.halves[self.halves <= sliding(limit, reach + 1, np.maximum)]
+        half, quarter = self.length // 2, self.length // 4
+        hashes, least = self.level(quarter, half)
+        return hashes[hashes <= extend(least, half - quarter + 1, self.anchors())]
+
+    def extended(self, known: Repeats) -> np.ndarray:
+        """Hashes of the anchors whose own anchor occurs more than once."""
+        if not len(self.starts):
+            return np.zeros(0, np.uint64)
+        at = self.anchors()
+        _, least = self.level(self.length // 4, self.length // 2)
+        return self.halves[at[known.hold(least[at])]]
 
     def repeated(self, known: Repeats) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of the full windows whose anchor occurs more than once."""
         if not len(self.starts):
             return self.starts, np.zeros(0, np.uint64)
-        starts = self.starts[known.hold(self.least[self.starts])]
+        starts = self.starts[known.hold(self.half_anchors[self.starts])]
         return starts, range_hashes(self.hashes, WORD_BASE, starts, starts + self.length)
 
 
-def find_anchors(texts: DataFrame, length: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            found, counts = np.unique(Windows(split_words(batch.column("text")), length).anchors(), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.minimum(counts, 2))], ["hash", "n"])
+def repeated_anchors(texts: DataFrame, length: int) -> Repeats:
+    """The anchors of windows of ``length`` words that occur more than once, found in two levels."""
+    def count(hashes_of) -> Repeats:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches, "text"):
+                found, counts = np.unique(hashes_of(Windows(split_words(batch.column("text")), length)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.minimum(counts, 2))], ["hash", "n"])
+
+        return repeats(texts.select("text").mapInArrow(run, "hash long, n long"))
 
-    return texts.select("text").mapInArrow(run, "hash long, n long")
+    short = texts.sparkSession.sparkContext.broadcast(count(Windows.quarters))
+    return count(lambda windows: windows.extended(short.value))
 
 
 def find_windows(texts: DataFrame, length: int, known: Repeats) -> DataFrame:
@@ -127,7 +159,7 @@ def remove_repeats(texts: DataFrame, length: int = WINDOW) -> DataFrame:
     that repeat one must repeat its text and all keep the same words. Texts
     without an id lose nothing and take nothing from others.
     """
-    known = repeats(find_anchors(texts.where("id is not null"), length))
+    known = repeated_anchors(texts.where("id is not null"), length)
     starts = later_ones(find_windows(texts, length, known)).groupBy("id").agg(F.collect_list("start").alias("starts"))
     schema = texts.select("id", F.lit(b"").alias("kept"), F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
 

@@ -2,9 +2,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from supplyline.llm import passages
-from supplyline.llm.words import BLANKS
+from supplyline.llm.words import BLANKS, split_words
 
 
 def expected(rows, length=20):
@@ -46,6 +47,17 @@ def test_repeated_rows_and_no_rows(spark, documents, table_dir):
     assert passages.repeated_passages(spark, table_dir(documents=documents([]))).count() == 0
 
 
+def test_anchors_are_the_lowest_parts_of_each_window():
+    draw = np.random.default_rng(2)
+    texts = [" ".join(draw.choice(list("abcdefgh"), n)) for n in (0, 3, 19, 20, 21, 45, 200)]
+    windows = passages.Windows(split_words(pa.array(texts)), 20)
+    lowest = lambda hashes, start, width: {start + i for i in range(width) if hashes[start + i] == hashes[start:start + width].min()}
+    anchors = set().union(*[lowest(windows.halves, s, 11) for s in windows.starts])
+    assert set(windows.anchors()) == anchors and len(windows.starts) == 1 + 2 + 26 + 181
+    fives, _ = windows.level(5, 10)
+    assert set(windows.quarters()) == {fives[i] for a in anchors for i in lowest(fives, a, 6)}
+
+
 def test_sliding():
     values = np.random.default_rng(0).integers(0, 99, 50)
     for width in (1, 2, 3, 11, 50):
