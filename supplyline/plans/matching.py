@@ -99,13 +99,18 @@ def similar_names(names: DataFrame) -> DataFrame:
     An error inserts, deletes or replaces one character. Two such names are equal
     once a character is left out of one or both, so only names that share such a
     remainder meet. A remainder belongs to few distinct names however many there are.
+    Remainders take many times the space of the names: they and the names are hashes
+    here, and never sent to all tasks at once. The names that meet are compared in full.
     """
-    long = names.where(F.char_length("name") >= LEAST_SIMILAR)
-    places = F.sequence(F.lit(1), F.char_length("name"))
-    cut = F.transform(places, lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.char_length("name"))))
-    rests = long.select("name", F.explode(F.array_distinct(F.array_append(cut, F.col("name")))).alias("rest"))
-    others = rests.withColumnRenamed("name", "other")
-    return rests.join(others, "rest").where("name <> other").select("name", "other").distinct().where(F.levenshtein("name", "other", 1) == 1)
+    long, size = names.where(F.char_length("name") >= LEAST_SIMILAR).withColumn("_key", F.xxhash64("name")), F.char_length("name")
+    cut = F.transform(F.sequence(F.lit(1), size),
+                      lambda i: F.xxhash64(F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, size))))
+    rests = long.select("_key", F.explode(F.array_distinct(F.array_append(cut, F.col("_key")))).alias("rest"))
+    others = rests.withColumnRenamed("_key", "_other")
+    met = rests.join(others.hint("merge"), "rest").select("_key", "_other").distinct()
+    other = long.select(F.col("_key").alias("_other"), F.col("name").alias("other"))
+    return (met.join(long.hint("merge"), "_key").join(other.hint("merge"), "_other")
+            .where(F.levenshtein("name", "other", 1) == 1).select("name", "other"))
 
 
 def screened_requests(requests: DataFrame, suppliers: DataFrame, ws: Workspace) -> DataFrame:

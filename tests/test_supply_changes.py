@@ -193,6 +193,13 @@ def test_screening_equals_plain_loop(spark, t, tmp_path):
         same(matching.screen_supplier_requests(spark, t.root), expected)
 
 
+def test_names_meet_without_being_sent_to_all_tasks(spark, tmp_path):
+    spark.createDataFrame([("abcdef",), ("abcde",), ("abXdef",), ("zzzzzz",), ("abc",), ("abcd",)], "name string").write.parquet(f"{tmp_path}/names")
+    found = matching.similar_names(spark.read.parquet(f"{tmp_path}/names"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(rows(found)) == [("abXdef", "abcdef"), ("abcde", "abcdef"), ("abcdef", "abXdef"), ("abcdef", "abcde")]
+
+
 # --- planning ----------------------------------------------------------------
 
 def greedy(pairs):
