@@ -164,18 +164,33 @@ def project_sizes(shipments: DataFrame) -> DataFrame:
             .groupBy("project_id").agg(F.count_distinct("part_id").alias("parts")))
 
 
+def small_projects(project_parts: DataFrame, max_parts: int, ws: Workspace) -> DataFrame:
+    """Ids of the projects with at most ``max_parts`` distinct parts.
+
+    Each part sets one of 64 bits by its hash, so more bits than ``max_parts``
+    prove a project large, at the price of one number per project. Only the
+    parts of the others are compared with each other.
+    """
+    bit = F.when(F.col("part_id").isNotNull(), F.expr("shiftleft(1L, CAST(pmod(xxhash64(part_id), 64) AS INT))"))
+    bits = project_parts.where("project_id IS NOT NULL").groupBy("project_id").agg(F.bit_count(F.bit_or(bit)).alias("bits"))
+    few = ws.write(bits.where(F.coalesce("bits", F.lit(0)) <= max_parts).select("project_id"), "few_bits")
+    sizes = project_sizes(project_parts.join(few, "project_id", "left_semi"))
+    return ws.write(sizes.where(F.col("parts") <= max_parts).select("project_id"), "small_projects")
+
+
+def suppliers_of_only(suppliers: DataFrame, supplier_projects: DataFrame, projects: DataFrame) -> DataFrame:
+    """Suppliers with a row in ``supplier_projects`` and none there for a project outside ``projects``; null is no project."""
+    marked = supplier_projects.where("supplier_id IS NOT NULL").join(projects.withColumn("_in", F.lit(True)), "project_id", "left")
+    only = marked.groupBy("supplier_id").agg(F.bool_and(F.col("project_id").isNull() | F.col("_in").isNotNull()).alias("_only"))
+    return suppliers.join(only.where("_only"), "supplier_id", "left_semi")
+
+
 def suppliers_of_small_projects(spark: SparkSession, root: str, max_parts: int = 3) -> DataFrame:
     """Active suppliers none of whose shipments goes to a project with more
     than ``max_parts`` distinct parts."""
     t = tables(spark, root)
-    big = (project_sizes(t.shipments).where(F.col("parts") > max_parts)
-           .select("project_id", F.lit(True).alias("_big")))
-    pairs = (t.shipments.where(F.col("supplier_id").isNotNull())
-             .select("supplier_id", "project_id").distinct())
-    ships_to_big = (pairs.join(big, "project_id", "left")
-               .groupBy("supplier_id")
-               .agg(F.max(F.coalesce("_big", F.lit(False))).alias("_any_big")))
-    return t.suppliers.join(ships_to_big.where(~F.col("_any_big")), "supplier_id", "left_semi")
+    small = small_projects(t.shipments, max_parts, Workspace(spark, "suppliers_of_small_projects"))
+    return suppliers_of_only(t.suppliers, t.shipments.select("supplier_id", "project_id"), small)
 
 
 # --- shipments_over_threshold ------------------------------------------------

@@ -3,6 +3,7 @@
 import pytest
 
 from supplyline.plans import reports, subqueries, workloads
+from supplyline.session import Workspace
 from tests.fixture import write_tables
 
 SHIPMENTS = [("S1    ", "P1", "J1", 5), ("S1", "P2   ", "J1", 9), ("S2", "P1", "J2", 7), ("S2", None, "J1", 50), (None, "P1", "J1", 3),
@@ -37,3 +38,11 @@ def test_small_projects(spark, root):
     # J1 uses P1 and P2, J2 uses P1 and P2
     assert ids(workloads.suppliers_of_small_projects(spark, root, 2)) == ["S1", "S2", "S3"]
     assert ids(workloads.suppliers_of_small_projects(spark, root, 1)) == []
+
+
+def test_few_parts_are_told_from_many_with_and_without_shared_bits(spark, tmp_path):
+    pairs = [(f"J{n}", f"P{i}") for n in range(1, 90, 4) for i in range(n)] + [("J0", None), (None, "P1")]
+    df = spark.createDataFrame(pairs + pairs, "project_id string, part_id string")
+    for most in (0, 3, 40, 70):
+        small = workloads.small_projects(df, most, Workspace(spark, "sizes", str(tmp_path)))
+        assert {r.project_id for r in small.collect()} == {"J0"} | {f"J{n}" for n in range(1, 90, 4) if n <= most}
