@@ -16,11 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from supplyline.functions.columns import strip_id
 from supplyline.plans.common import SHIPMENTS_STRIPPED
 from supplyline.plans.ingest import APPLY_SUPPLIER_CHANGES_SQL, CHANGE_OPS, merged_suppliers
-from supplyline.plans.workloads import project_sizes
+from supplyline.plans.workloads import small_projects, suppliers_of_only
 from supplyline.session import Workspace
 from supplyline.sources.tables import SupplyTables, conform_ids
-from supplyline.streaming.sinks import (newest_batch, read_batches, run_to_end, stream_table,
-                                        upsert_writer, upserted_table)
+from supplyline.streaming.sinks import (newest_batch, read_batches, run_to_end, set_writer, stored_set,
+                                        stream_table, upsert_writer, upserted_table)
 
 
 def _trigger(writer, once: bool):
@@ -226,34 +226,26 @@ SUPPLIER_PROJECTS_LOG = "supplier_id string, project_id string"
 def start_small_project_state(spark: SparkSession, root: str, project_parts: str,
                               supplier_projects: str, checkpoint: str, once: bool = True,
                               max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Two deduplicating streams: the distinct (project, part) pairs and the
-    distinct (supplier, project) pairs seen so far, each appended once to a
-    file sink (whose commit log makes the append exactly-once)."""
+    """Two streams that keep the distinct (project, part) pairs and the distinct
+    (supplier, project) pairs seen so far, each as a set in files."""
     rows = conform_ids(stream_table(spark, root, "shipments", max_files_per_trigger))
     pairs = [
         (rows.where(F.col("project_id").isNotNull()).select("project_id", "part_id"),
-         project_parts, "pp"),
+         project_parts, PROJECT_PARTS_LOG, "pp"),
         (rows.where(F.col("supplier_id").isNotNull()).select("supplier_id", "project_id"),
-         supplier_projects, "sp"),
+         supplier_projects, SUPPLIER_PROJECTS_LOG, "sp"),
     ]
-    queries = []
-    for df, path, tag in pairs:
-        writer = (df.dropDuplicates().writeStream.outputMode("append").format("parquet")
-                  .option("path", path).option("checkpointLocation", f"{checkpoint}/{tag}"))
-        queries.append(_trigger(writer, once).start())
-    return queries
+    return [_trigger(df.writeStream.option("checkpointLocation", f"{checkpoint}/{tag}")
+                     .foreachBatch(set_writer(path, schema)), once).start()
+            for df, path, schema, tag in pairs]
 
 
 def small_project_suppliers_table(spark: SparkSession, suppliers: DataFrame, project_parts: str,
                                   supplier_projects: str, max_parts: int = 3) -> DataFrame:
     """Active suppliers none of whose projects has more than ``max_parts`` parts."""
-    pp = spark.read.schema(PROJECT_PARTS_LOG).parquet(project_parts)
-    sp = spark.read.schema(SUPPLIER_PROJECTS_LOG).parquet(supplier_projects)
-    big = (project_sizes(pp).where(F.col("parts") > max_parts)
-           .select("project_id", F.lit(True).alias("_big")))
-    ships_to_big = (sp.join(big, "project_id", "left").groupBy("supplier_id")
-               .agg(F.max(F.coalesce("_big", F.lit(False))).alias("_any_big")))
-    return suppliers.join(ships_to_big.where(~F.col("_any_big")), "supplier_id", "left_semi")
+    small = small_projects(stored_set(spark, project_parts, PROJECT_PARTS_LOG), max_parts,
+                           Workspace(spark, "small_project_suppliers_table"))
+    return suppliers_of_only(suppliers, stored_set(spark, supplier_projects, SUPPLIER_PROJECTS_LOG), small)
 
 
 def small_project_suppliers_stream(spark: SparkSession, root: str, max_parts: int = 3) -> DataFrame:

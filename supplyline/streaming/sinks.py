@@ -102,6 +102,32 @@ def upserted_table(spark: SparkSession, path: str, schema: str, key: str, before
     return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
 
 
+def set_writer(path: str, schema: str, fold_every: int = 50):
+    """A ``foreachBatch`` function that keeps the distinct rows of a stream.
+
+    Each batch writes its own distinct rows. Every ``fold_every`` batches the set
+    as it then stands is written whole, so that rows that come again and again
+    take space in the few batches after it only.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.distinct().write.mode("overwrite").parquet(f"{path}/new/batch_id={batch_id}")
+        if batch_id % fold_every == fold_every - 1:
+            stored_set(batch.sparkSession, path, schema, before=batch_id).distinct() \
+                .write.mode("overwrite").parquet(f"{path}/whole/batch_id={batch_id}")
+    return write
+
+
+def stored_set(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The rows that :func:`set_writer` keeps; those of several recent batches may repeat.
+
+    ``before`` leaves out whole sets from that batch on, which a replay writes anew.
+    """
+    whole = read_batches(spark, f"{path}/whole", schema)
+    last = newest_batch(whole, before)
+    new = read_batches(spark, f"{path}/new", schema)
+    return whole.where(F.col("batch_id") == last).unionByName(new.where(F.col("batch_id") > last)).drop("batch_id")
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query and surface its failure."""
     query.awaitTermination()

@@ -8,7 +8,7 @@ import pytest
 
 from supplyline.plans import workloads
 from supplyline.streaming import jobs
-from supplyline.streaming.sinks import run_to_end
+from supplyline.streaming.sinks import run_to_end, set_writer, stored_set
 from tests.oracle import assert_same, data_dir
 
 
@@ -127,3 +127,11 @@ def test_change_log_stream_across_a_restart(spark, tmp_path):
     from supplyline.sources.tables import read_table
     got = jobs.current_suppliers(spark, read_table(spark, str(root), "suppliers"), out)
     assert_same(got, jobs.APPLY_SUPPLIER_CHANGES_STREAM_SQL, src)
+
+
+def test_a_stored_set_is_folded_and_survives_a_replay(spark, tmp_path):
+    path, write = str(tmp_path / "set"), set_writer(str(tmp_path / "set"), "a string", fold_every=2)
+    batches = [["x", "x", "y"], ["y", "z"], ["x", "w"]]
+    for n in (0, 1, 1, 2, 2):
+        write(spark.createDataFrame([(v,) for v in batches[n]], "a string"), n)
+    assert sorted(r.a for r in stored_set(spark, path, "a string").collect()) == ["w", "x", "x", "y", "z"]
