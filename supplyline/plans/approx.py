@@ -1,8 +1,7 @@
 """Cheap sizing answers with bounded error, for planning at scale.
 
 Distinct counts use HyperLogLog sketches merged across map tasks
-(``approx_count_distinct`` per project, DataSketches ``hll_sketch_agg``
-for the table-wide counts); quantiles use Spark's Greenwald-Khanna summary
+(DataSketches ``hll_sketch_agg``); quantiles use Spark's Greenwald-Khanna summary
 (``percentile_approx``), whose answer is always a value from the data.
 Heavy hitters are counted exactly: the count per supplier is reduced
 map-side, so it costs one pass and a shuffle of one row per supplier per
@@ -11,6 +10,8 @@ task, and its error (zero) is inside any stated bound.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +22,16 @@ QUANTILE_PROBABILITIES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
 def approx_project_sizes(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct parts per project (relative standard error ``rsd``)."""
+    """Estimated distinct parts per project (relative standard error ``rsd`` at most).
+
+    A DataSketches sketch is as small as the project it counts, and a task keeps
+    few at a time: it sorts its rows by project when there are many projects.
+    """
+    lg_k = max(4, math.ceil(2 * math.log2(1.04 / rsd)))
     sh = tables(spark, root).shipments
     return (sh.where(F.col("project_id").isNotNull())
             .groupBy("project_id")
-            .agg(F.approx_count_distinct("part_id", rsd).alias("approx_parts")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("part_id", lg_k)).alias("approx_parts")))
 
 
 def approx_load_quantiles(spark: SparkSession, root: str,

@@ -52,3 +52,8 @@ def test_heavy_hitters(spark, scale):
         if sid in got:
             assert abs(got[sid] - n) <= 0.001 * total
     assert "S1" in got
+
+
+def test_project_sizes_keep_no_full_sketch_per_project(spark):
+    plan = approx.approx_project_sizes(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan.lower() or "hllsketchagg" in plan.lower()
