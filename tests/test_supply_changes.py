@@ -231,6 +231,13 @@ def test_cover_of_many_overlapping_sets(spark):
     assert len({r.owner for r in found}) <= 1.1 * greedy(pairs)
 
 
+def test_whoever_covers_most_is_taken_alone(spark):
+    pairs, ws = [(i, 0) for i in range(150)] + [(i, 1 + i // 20) for i in range(200)] + [(500, 99)], Workspace(spark, "cover")
+    found = planning.greedy_cover(spark.createDataFrame(pairs, "item int, owner int"), "item", "owner", ws).collect()
+    assert {r.owner for r in found} == {0, 8, 9, 10, 99} and len(found) == 201
+    assert {r.owner for r in spark.read.parquet(ws.path("covered_0")).collect()} == {0}
+
+
 def test_replacements_equal_plain_loop(spark, tmp_path):
     made_up = write_tables(spark, str(tmp_path), suppliers=[("S1", "a", 0, ""), ("S2", "b", -1, ""), ("S3", "c", None, ""), ("S4", "d", 5, ""), ("S5", "e", 5, "")],
                            shipments=[("S1", "P1", "J1", 4), ("S2", "P1", "J1", None), ("S2", "P1", "J1", 3), ("S3", "P1", "J2", 1), ("S1", "P2", "J1", None),
